@@ -20,7 +20,12 @@ def query_names() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and p.name != "ledger_model.sql")
 
 
+def with_model(select: str) -> str:
+    """A complete DuckDB statement: the shared model definitions followed by ``select``."""
+    model = _read("ledger_model.sql").rstrip().rstrip(",")
+    return f"WITH\n{model}\n{select}"
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> complete DuckDB statement over the raw feed tables."""
-    model = _read("ledger_model.sql").rstrip().rstrip(",")
-    return {name: f"WITH\n{model}\n{_read(name + '.sql')}" for name in query_names()}
+    return {name: with_model(_read(name + ".sql")) for name in query_names()}
