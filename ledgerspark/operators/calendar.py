@@ -38,6 +38,18 @@ def date_bounds(bank: DataFrame, card: DataFrame, payroll: DataFrame, today: dt.
     )
 
 
+def bounds_from_days(daily: DataFrame, today: dt.date | str | None = None, date_col: str = "txn_date") -> DataFrame:
+    """The same (dmin, dmax) as ``date_bounds``, read from a per-day rollup of the fact.
+
+    The fact holds exactly the dated bank, card and payroll payments, so its
+    days have the same span; a rollup has one row per day, whatever the volume.
+    """
+    return daily.agg(
+        F.coalesce(F.min(date_col), _today(today)).alias("dmin"),
+        F.coalesce(F.max(date_col), _today(today)).alias("dmax"),
+    )
+
+
 def date_spine(bounds: DataFrame) -> DataFrame:
     """One row per day from dmin to dmax, both included."""
     return bounds.select(F.explode(F.sequence("dmin", "dmax")).alias("date"))

@@ -38,12 +38,15 @@ def _negative_as_positive(c: Column) -> Column:
 
 
 def day_totals(model, period: Period) -> DataFrame:
-    """One row: revenue, expenses and net income of the fact rows dated on selected days."""
-    a = F.col("amount")
-    return slice_daily(model.fact, period).agg(
-        _money(F.coalesce(F.sum(_positive(a)), F.lit(0))).alias("revenue"),
-        _money(F.coalesce(F.sum(_negative_as_positive(a)), F.lit(0))).alias("expenses"),
-        _money(F.coalesce(F.sum(a), F.lit(0))).alias("net_income"),
+    """One row: revenue, expenses and net income of the fact rows dated on selected days.
+
+    Summed from the model's per-day rollup, whose inflow and outflow columns
+    are the days' positive and negative sums.
+    """
+    return slice_daily(model.daily, period).agg(
+        _money(F.coalesce(F.sum("inflow"), F.lit(0))).alias("revenue"),
+        _money(F.coalesce(F.sum("outflow"), F.lit(0))).alias("expenses"),
+        _money(F.coalesce(F.sum("net"), F.lit(0))).alias("net_income"),
     )
 
 
@@ -70,14 +73,15 @@ def net_income_margin(model, period: Period) -> DataFrame:
 def revenue_yoy(model, period: Period) -> DataFrame:
     """Revenue YoY: (current - prior) / prior, prior being revenue over the range a year earlier.
 
-    One scan reads both ranges; each row is summed into the range(s) it falls in.
+    One pass over the per-day rollup reads both ranges; each day is summed
+    into the range(s) it falls in.
     """
     prior_period = period.year_earlier()
-    a = F.col("amount")
+    a = F.col("inflow")
     in_now, in_prior = period.contains("txn_date"), prior_period.contains("txn_date")
-    totals = model.fact.filter(in_now | in_prior).agg(
-        _money(F.coalesce(F.sum(F.when(in_now, _positive(a))), F.lit(0))).alias("current"),
-        _money(F.coalesce(F.sum(F.when(in_prior, _positive(a))), F.lit(0))).alias("prior"),
+    totals = model.daily.filter(in_now | in_prior).agg(
+        _money(F.coalesce(F.sum(F.when(in_now, a)), F.lit(0))).alias("current"),
+        _money(F.coalesce(F.sum(F.when(in_prior, a)), F.lit(0))).alias("prior"),
     )
     return totals.select(
         "current", "prior", ratio(F.col("current") - F.col("prior"), F.col("prior")).alias("revenue_yoy")

@@ -101,10 +101,17 @@ def monthly_payroll(payroll_detail: DataFrame) -> DataFrame:
     )
 
 
-def daily_bank_net(fact: DataFrame, calendar: DataFrame) -> DataFrame:
-    """(date, daily_net): net checking-account movement of every calendar day, 0 when idle."""
-    bank = fact.filter(F.col("source").isin(BANK_SOURCES))
-    per_day = bank.groupBy(F.col("txn_date").alias("date")).agg(F.sum("amount").alias("net"))
+def daily_bank_net(fact: DataFrame, calendar: DataFrame, daily: DataFrame | None = None) -> DataFrame:
+    """(date, daily_net): net checking-account movement of every calendar day, 0 when idle.
+
+    With ``daily`` (a ``daily_rollup`` of the fact) its bank_net column is used
+    instead of aggregating the fact again.
+    """
+    if daily is not None:
+        per_day = daily.select(F.col("txn_date").alias("date"), F.col("bank_net").alias("net"))
+    else:
+        bank = fact.filter(F.col("source").isin(BANK_SOURCES))
+        per_day = bank.groupBy(F.col("txn_date").alias("date")).agg(F.sum("amount").alias("net"))
     return calendar.select("date").join(per_day, on="date", how="left").select(
         "date", _money(F.coalesce(F.col("net"), F.lit(0))).alias("daily_net")
     )
@@ -130,13 +137,13 @@ def running_total(days: DataFrame, value: str, out: str, date_col: str = "date")
     )
 
 
-def daily_cash_balance(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+def daily_cash_balance(fact: DataFrame, calendar: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """(date, cash_balance): running bank movement from zero over the whole calendar.
 
     The exported balance column is ignored; card and payroll rows never move the
     balance, and days after the last bank row carry the final value forward.
     """
-    return running_total(daily_bank_net(fact, calendar), "daily_net", "cash_balance").select(
+    return running_total(daily_bank_net(fact, calendar, daily), "daily_net", "cash_balance").select(
         "date", "cash_balance"
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.operators import calendar as cal
 from ledgerspark.operators import ledger, statements
 from ledgerspark.operators.typing import typed_bank_ledger, typed_payroll, typed_payroll_detail
+from ledgerspark.session import stored
 from ledgerspark.sources.feeds import read_feeds
 
 
@@ -79,7 +80,7 @@ class LedgerModel:
     # Dimensions.
     @cached_property
     def bounds(self) -> DataFrame:
-        return cal.date_bounds(self.bank, self.card, self.payroll, self.today)
+        return cal.bounds_from_days(self.daily, self.today)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -96,7 +97,14 @@ class LedgerModel:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return statements.daily_rollup(self.fact)
+        """The fact rolled up to one row per day, stored once in the checkpoint folder.
+
+        The calendar, the daily views and the day measures all read it, so the
+        fact is scanned once per model, not once per view. It holds one row per
+        day, whatever the transaction volume; a reliable checkpoint survives the
+        loss of the executors that computed it.
+        """
+        return stored(statements.daily_rollup(self.fact))
 
     @cached_property
     def monthly_pnl(self) -> DataFrame:
@@ -112,11 +120,11 @@ class LedgerModel:
 
     @cached_property
     def daily_bank_net(self) -> DataFrame:
-        return statements.daily_bank_net(self.fact, self.calendar)
+        return statements.daily_bank_net(self.fact, self.calendar, self.daily)
 
     @cached_property
     def daily_cash_balance(self) -> DataFrame:
-        return statements.daily_cash_balance(self.fact, self.calendar)
+        return statements.daily_cash_balance(self.fact, self.calendar, self.daily)
 
     @cached_property
     def burn_mtd(self) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs rely on. Dates and export timestamps are read in
 # UTC; adaptive execution coalesces small shuffles and splits skewed ones.
@@ -14,6 +14,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files once no DataFrame refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -46,3 +48,13 @@ def shared_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="ledgerspark-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/") + "/ledgerspark"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, with its lineage cut.
+
+    For small intermediate results that several parts of one plan read: they
+    are then read back instead of recomputed from the inputs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
