@@ -33,30 +33,35 @@ def union_accounts(ledgers: dict[str, DataFrame]) -> DataFrame:
     return result
 
 
+def bank_signed_amount(amount: str = "amount", entry_type: str = "type", outflow_types: list[str] | None = None) -> F.Column:
+    """The bank sign rule: the amount negated when the lower-cased type is an outflow type."""
+    a = F.col(amount)
+    return F.when(F.lower(entry_type).isin(outflow_types or OUTFLOW_TYPES), -a).otherwise(a).cast(MONEY)
+
+
+def card_signed_amount(amount: str = "amount") -> F.Column:
+    """The card and payroll sign rule: every amount is an outflow."""
+    return (-F.abs(F.col(amount))).cast(MONEY)
+
+
 def sign_bank(bank: DataFrame, outflow_types: list[str] | None = None) -> DataFrame:
     """Negate the amount when the lower-cased type is an outflow type; account_source becomes source.
 
     The rule negates rather than forcing a sign: a debit exported as -25 turns
     into +25, and a padded, unknown or NULL type keeps its amount.
     """
-    types = outflow_types or OUTFLOW_TYPES
-    amount = F.when(F.lower("type").isin(types), -F.col("amount")).otherwise(F.col("amount"))
     return bank.select(
         "txn_date",
         "transaction_id",
         "description",
         "category",
         "type",
-        amount.cast(MONEY).alias("amount"),
+        bank_signed_amount("amount", "type", outflow_types).alias("amount"),
         "balance",
         F.col("account_source").alias("source"),
     )
 
 
-def _outflow(amount: str = "amount") -> F.Column:
-    return (-F.abs(F.col(amount))).cast(MONEY)
-
-
 def sign_card(card: DataFrame) -> DataFrame:
     """Every card amount is an outflow, whatever its type: refunds and payments included."""
     return card.select(
@@ -65,7 +70,7 @@ def sign_card(card: DataFrame) -> DataFrame:
         "description",
         "category",
         "type",
-        _outflow().alias("amount"),
+        card_signed_amount().alias("amount"),
         "balance",
         F.lit(CARD_SOURCE).alias("source"),
     )
@@ -83,7 +88,7 @@ def payroll_as_transactions(payroll: DataFrame) -> DataFrame:
         F.concat("employee_name", F.lit(" | "), "role").alias("description"),
         F.lit(PAYROLL_CATEGORY).alias("category"),
         "type",
-        _outflow().alias("amount"),
+        card_signed_amount().alias("amount"),
         F.lit(None).cast(MONEY).alias("balance"),
         F.lit(PAYROLL_SOURCE).alias("source"),
     )

@@ -29,6 +29,22 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator != 0, numerator.cast("double") / denominator.cast("double")).cast("double")
 
 
+def beside(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The columns of one-row results side by side, as one row.
+
+    Every other result is evaluated once as a scalar subquery packed into a
+    struct, so no join is planned between them.
+    """
+    packed = [
+        other.select(F.struct(*other.columns).alias("_row")).scalar().alias(f"_part{i}")
+        for i, other in enumerate(others)
+    ]
+    unpacked = [
+        F.col(f"_part{i}").getField(name).alias(name) for i, other in enumerate(others) for name in other.columns
+    ]
+    return first.select("*", *packed).select(*first.columns, *unpacked)
+
+
 def _positive(c: Column) -> Column:
     return F.when(c > 0, c).otherwise(F.lit(0))
 
@@ -186,7 +202,7 @@ def payroll_pct_revenue(model, period: Period) -> DataFrame:
     revenue = slice_monthly(model.monthly_pnl, months).agg(
         _money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue")
     )
-    return pay.crossJoin(revenue).select(
+    return beside(pay, revenue).select(
         "net_pay", "revenue", ratio(F.col("net_pay"), F.col("revenue")).alias("share")
     )
 
@@ -205,7 +221,7 @@ def payroll_yoy(model, period: Period) -> DataFrame:
     prior = slice_monthly(model.monthly_payroll, prior_months).agg(
         _money(F.coalesce(F.sum("net_pay"), F.lit(0))).alias("prior")
     )
-    return current.crossJoin(prior).select(
+    return beside(current, prior).select(
         "current", "prior", ratio(F.col("current") - F.col("prior"), F.col("prior")).alias("payroll_yoy")
     )
 

@@ -23,19 +23,19 @@ def _money(c) -> F.Column:
 def overview_kpis(model, period: Period) -> DataFrame:
     """One row: revenue, expenses, net income, margin, revenue YoY, cash and runway.
 
-    Five one-row aggregates joined side by side; each is computed exactly as
-    its own measure.
+    Four one-row aggregates set side by side; each is computed exactly as its
+    own measure.
     """
     totals = M.day_totals(model, period)
     kpis = totals.select(
         "revenue", "expenses", "net_income", M.ratio(F.col("net_income"), F.col("revenue")).alias("margin")
     )
-    return (
-        kpis.crossJoin(M.revenue_yoy(model, period).select("revenue_yoy"))
-        .crossJoin(M.cash_balance(model, period))
-        .crossJoin(M.runway_months(model, period))
-        .select("revenue", "expenses", "net_income", "margin", "revenue_yoy", "cash", "runway")
-    )
+    return M.beside(
+        kpis,
+        M.revenue_yoy(model, period).select("revenue_yoy"),
+        M.cash_balance(model, period),
+        M.runway_months(model, period),
+    ).select("revenue", "expenses", "net_income", "margin", "revenue_yoy", "cash", "runway")
 
 
 def inflow_outflow_split(model, period: Period) -> DataFrame:

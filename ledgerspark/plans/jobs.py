@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import measures as M
-from ledgerspark.operators import quality, reports, statements
+from ledgerspark.operators import corrections, quality, reports, statements, variants
 from ledgerspark.operators import ledger as L
 from ledgerspark.operators.selection import Period, bridge_selection as _bridge, slice_daily as _slice_daily
 from ledgerspark.operators.selection import slice_monthly as _slice_monthly
@@ -136,6 +136,31 @@ def late_export_rows(spark: SparkSession, feeds_dir: str, lag_days: int = 14) ->
     return quality.late_export_rows(read_feeds(spark, feeds_dir), lag_days)
 
 
+def corrected_transactions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Bank and card transactions at their newest delivered version, one row per id and account.
+
+    Beside the fact, which counts every delivered version, this keeps the amount
+    of the latest delivery of each id, with the number of versions and whether
+    the amount was corrected. Rows without an id are kept once each.
+    """
+    feeds = read_feeds(spark, feeds_dir, list(corrections.LEDGER_SOURCES))
+    return corrections.newest_versions(corrections.delivered_ledger_rows(feeds))
+
+
+def category_variants(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Fact categories grouped by case and surrounding spaces: (category_key, category, rows, variants, canonical)."""
+    fact = _model(spark, feeds_dir).fact
+    return variants.label_variants(fact, "category", variants.category_key(F.col("category")), "category_key")
+
+
+def description_variants(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Fact descriptions grouped by Unicode normalization and case: (description_key, description, rows, variants, canonical)."""
+    fact = _model(spark, feeds_dir).fact
+    return variants.label_variants(
+        fact, "description", variants.description_key(F.col("description")), "description_key"
+    )
+
+
 # --- Fact and signing ---------------------------------------------------------
 
 

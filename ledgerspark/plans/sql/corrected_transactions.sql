@@ -1,0 +1,20 @@
+SELECT txn_date, transaction_id, description, category, "type", amount, balance, source, versions, corrected, exported_at
+FROM (
+  SELECT *,
+    row_number() OVER (
+      PARTITION BY source, transaction_id
+      ORDER BY exported_at DESC, export_file DESC, txn_date DESC NULLS LAST, description DESC NULLS LAST,
+               category DESC NULLS LAST, "type" DESC NULLS LAST, amount DESC NULLS LAST, balance DESC NULLS LAST
+    ) AS pick,
+    CAST(count(*) OVER ids AS BIGINT) AS versions,
+    COALESCE(min(amount) OVER ids <> max(amount) OVER ids, false) AS corrected
+  FROM delivered
+  WHERE transaction_id IS NOT NULL
+  WINDOW ids AS (PARTITION BY source, transaction_id)
+)
+WHERE pick = 1
+UNION ALL
+SELECT txn_date, transaction_id, description, category, "type", amount, balance, source,
+  CAST(1 AS BIGINT) AS versions, false AS corrected, exported_at
+FROM delivered
+WHERE transaction_id IS NULL
