@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from ledgerspark.schemas import MONEY
 
-# The two accepted date shapes and the pattern each is read with. ``\z`` anchors
-# at the very end: Java's ``$`` would also accept a trailing newline.
-DAY_FIRST_SHAPE = r"^\d{2}\.\d{2}\.\d{4}\z"
+# The two accepted date shapes, with 0 standing for any ASCII digit, and the
+# pattern each is read with. A text has a shape when turning each of its digits
+# into 0 gives exactly that string: nothing may come before or after it, not
+# even a trailing newline, and a non-ASCII digit is no digit.
+DAY_FIRST_SHAPE = "00.00.0000"
 DAY_FIRST_FORMAT = "dd.MM.yyyy"
-ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
+ISO_SHAPE = "0000-00-00"
 ISO_FORMAT = "yyyy-MM-dd"
 
 # A plain decimal number with optional sign and exponent, surrounded by optional
@@ -41,18 +43,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def date_shape(text: Column | str) -> Column:
+    """The text with every ASCII digit turned into 0: one pass, no pattern matching."""
+    return F.translate(_col(text), "0123456789", "0000000000")
+
+
 def well_shaped_date(text: Column | str) -> Column:
     """True when the text has one of the two accepted date shapes."""
-    t = _col(text)
-    return t.rlike(DAY_FIRST_SHAPE) | t.rlike(ISO_SHAPE)
+    return date_shape(text).isin(DAY_FIRST_SHAPE, ISO_SHAPE)
 
 
 def try_parse_date(text: Column | str) -> Column:
     """Rule D without raising: the date, or NULL for other shapes and impossible days."""
     t = _col(text)
+    shape = date_shape(t)
     return (
-        F.when(t.rlike(DAY_FIRST_SHAPE), F.try_to_date(t, DAY_FIRST_FORMAT))
-        .when(t.rlike(ISO_SHAPE), F.try_to_date(t, ISO_FORMAT))
+        F.when(shape == DAY_FIRST_SHAPE, F.try_to_date(t, DAY_FIRST_FORMAT))
+        .when(shape == ISO_SHAPE, F.try_to_date(t, ISO_FORMAT))
         .otherwise(F.lit(None).cast("date"))
     )
 
@@ -86,9 +93,9 @@ def money_text(text: Column | str) -> Column:
 
 def try_parse_money(text: Column | str) -> Column:
     """Rule M without raising: the amount as MONEY, or NULL when empty or rejected."""
-    edited = money_text(text)
-    number = F.regexp_extract(edited, NUMBER_PATTERN, 1)
-    return F.when(number != "", number.try_cast(MONEY)).otherwise(F.lit(None).cast(MONEY))
+    # A text that is not a number extracts as "", which try_cast makes NULL;
+    # the pattern is matched once per value.
+    return F.regexp_extract(money_text(text), NUMBER_PATTERN, 1).try_cast(MONEY)
 
 
 def money_status(text: Column | str) -> Column:

@@ -43,6 +43,12 @@ def test_date_rule(spark):
         "2024-01-05 ": (None, "unparsed"),
         "2024-01-05\n": (None, "unparsed"),
         "2024-01-05 10:00:00": (None, "unparsed"),
+        "\n2024-01-05": (None, "unparsed"),
+        "2024-01-0\uff15": (None, "unparsed"),
+        "\u0660\u0665.01.2024": (None, "unparsed"),
+        "2024/01/05": (None, "unparsed"),
+        "05-01-2024": (None, "unparsed"),
+        "00.00.0000": (None, "rejected"),
         "": (None, "unparsed"),
         None: (None, "null"),
     }
