@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import measures as M
-from ledgerspark.operators import corrections, quality, reports, statements, variants
+from ledgerspark.operators import corrections, quality, reconciliation, reports, statements, variants
 from ledgerspark.operators import ledger as L
 from ledgerspark.operators.selection import Period, bridge_selection as _bridge, slice_daily as _slice_daily
 from ledgerspark.operators.selection import slice_monthly as _slice_monthly
@@ -161,6 +161,16 @@ def description_variants(spark: SparkSession, feeds_dir: str) -> DataFrame:
     )
 
 
+def payroll_feed_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Payments against pay slips per employee and pay date, with the side that is missing.
+
+    (employee_id, pay_date, payments, paid, slips, slip_net, status), status
+    being matched, payment_only or slip_only.
+    """
+    model = _full_model(spark, feeds_dir)
+    return reconciliation.payroll_feeds(model.payroll, model.payroll_detail)
+
+
 # --- Fact and signing ---------------------------------------------------------
 
 

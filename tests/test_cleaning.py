@@ -105,3 +105,41 @@ def test_description_variants_match_composed_and_decomposed_accents(spark):
     assert got[composed][0] == got[decomposed][0] == got["CAF\u00c9 NORD"][0] == "café nord"
     assert got[decomposed][1:] == (2, 3, decomposed)
     assert got["Cafe Nord"] == ("cafe nord", 1, 1, "Cafe Nord")
+
+
+def test_payroll_reconciliation_keeps_unmatched_and_null_keys_apart(spark):
+    from ledgerspark.operators import reconciliation
+    from ledgerspark.schemas import PAY_COMPONENTS
+
+    d = dt.date(2024, 1, 12)
+    payroll = spark.createDataFrame(
+        [
+            ("E1", d, D("100"), "Hourly"),
+            ("E1", d, D("5"), "Bonus"),
+            ("E2", d, D("200"), "Salary"),
+            (None, d, D("50"), "Hourly"),
+            ("E3", None, D("70"), "Hourly"),
+        ],
+        "employee_id string, pay_date date, amount decimal(20,6), type string",
+    )
+    components = ", ".join(f"{c} decimal(20,6)" for c in PAY_COMPONENTS)
+    slip = lambda emp, day, net: (emp, day, *[net if c == "net_pay" else None for c in PAY_COMPONENTS])
+    detail = spark.createDataFrame(
+        [slip("E1", d, D("90")), slip("E4", d, D("300")), slip("E3", None, D("65")), slip(None, d, D("40"))],
+        f"employee_id string, pay_date date, {components}",
+    )
+    got = sorted(
+        (r.employee_id or "", str(r.pay_date), r.payments, r.paid, r.slips, r.slip_net, r.status)
+        for r in reconciliation.payroll_feeds(payroll, detail).collect()
+    )
+    assert got == sorted(
+        [
+            ("E1", str(d), 2, D("105"), 1, D("90"), "matched"),
+            ("E2", str(d), 1, D("200"), 0, None, "payment_only"),
+            ("E4", str(d), 0, None, 1, D("300"), "slip_only"),
+            ("", str(d), 1, D("50"), 0, None, "payment_only"),
+            ("", str(d), 0, None, 1, D("40"), "slip_only"),
+            ("E3", "None", 1, D("70"), 0, None, "payment_only"),
+            ("E3", "None", 0, None, 1, D("65"), "slip_only"),
+        ]
+    )
