@@ -171,6 +171,17 @@ def payroll_feed_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFram
     return reconciliation.payroll_feeds(model.payroll, model.payroll_detail)
 
 
+def pay_slip_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every pay slip tested against gross pay - deductions = net pay.
+
+    Status balanced, unbalanced, recoverable (one term missing; its name and
+    the value that balances the slip are given) or incomplete. Reads only the
+    pay-slip feed.
+    """
+    model = _model(spark, feeds_dir, ["payroll_detail_raw"])
+    return reconciliation.pay_slip_check(model.payroll_detail)
+
+
 # --- Fact and signing ---------------------------------------------------------
 
 

@@ -218,3 +218,58 @@ def test_stopped_refresh_leaves_old_or_new_content(spark, data_root, tmp_path):
     # Every table still reads whole: the four replaced and the untouched ones alike.
     for name, rows in complete.items():
         assert spark.table(f"ledger.{name}").count() == rows
+
+
+SLIP_TERMS = ["gross_pay", "federal_tax", "provincial_tax", "cpp", "ei", "other_deductions", "net_pay"]
+
+
+def _slip_expectation(values):
+    """Brute-force reading of one slip: (status, difference, recovered_term, recovered_value)."""
+    signs = [1, -1, -1, -1, -1, -1, -1]
+    missing = [t for t, v in zip(SLIP_TERMS, values) if v is None]
+    if not missing:
+        diff = values[6] - (values[0] - sum(values[1:6]))
+        return ("balanced" if diff == 0 else "unbalanced", diff, None, None)
+    if len(missing) > 1:
+        return ("incomplete", None, None, None)
+    k = SLIP_TERMS.index(missing[0])
+    rest = sum(s * v for s, v in zip(signs, values) if v is not None)
+    return ("recoverable", None, missing[0], -signs[k] * rest)
+
+
+def test_pay_slip_check_against_brute_force(spark):
+    from ledgerspark.operators.reconciliation import pay_slip_check
+    from ledgerspark.operators.typing import typed_payroll_detail
+
+    full = ["1'000,00", "100", "50.5", "40", "10", "0,00", "799.5"]
+    texts = {
+        "balanced": full,
+        "off by a cent": full[:6] + ["799.49"],
+        "reversal": ["-1000", "-100", "-50.5", "-40", "-10", "0", "-799.5"],
+        "two missing": [None, "100", "", "40", "10", "0", "799.5"],
+    }
+    # One slip per term with that term missing: NULL, empty and rejected text in turn.
+    for i, term in enumerate(SLIP_TERMS):
+        gap = [None, "", "$5"][i % 3]
+        texts[f"no {term}"] = full[:i] + [gap] + full[i + 1 :]
+    rows = [
+        (name, "Test Person", "Barista", "2024-01-05", *t, "1", "1", None, None, "f.csv", dt.datetime(2024, 2, 1))
+        for name, t in texts.items()
+    ]
+    slips = typed_payroll_detail(spark.createDataFrame(rows, landed_schema("payroll_detail_raw")), strict=False)
+    result = pay_slip_check(slips)
+    assert result.columns == [
+        "employee_id", "employee_name", "role", "pay_date", "gross_pay", "deductions", "net_pay",
+        "difference", "missing_terms", "status", "recovered_term", "recovered_value",
+    ]
+    got = {r.employee_id: r for r in result.collect()}
+    assert len(got) == len(texts)
+    typed = {r.employee_id: [r[t] for t in SLIP_TERMS] for r in slips.collect()}
+    for name, values in typed.items():
+        status, diff, term, value = _slip_expectation(values)
+        row = got[name]
+        assert (row.status, row.difference, row.recovered_term, row.recovered_value) == (status, diff, term, value), name
+        assert row.missing_terms == sum(v is None for v in values)
+    assert got["balanced"].deductions == D("200.5") and got["off by a cent"].difference == D("-0.01")
+    assert got["no gross_pay"].recovered_value == D("1000") and got["no net_pay"].recovered_value == D("799.5")
+    assert got["no cpp"].recovered_value == D("40") and got["reversal"].status == "balanced"
