@@ -197,9 +197,10 @@ def employer_contributions(model, period: Period) -> DataFrame:
 
 def payroll_pct_revenue(model, period: Period) -> DataFrame:
     """Payroll % of Revenue: net pay / P&L revenue over the same whole months, a ratio of sums."""
+    pnl = model.monthly_pnl
     months = months_of(model, period)
     pay = total_payroll_net(model, period)
-    revenue = slice_monthly(model.monthly_pnl, months).agg(
+    revenue = slice_monthly(pnl, months).agg(
         _money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue")
     )
     return beside(pay, revenue).select(

@@ -119,9 +119,10 @@ def payroll_summary(model, period: Period) -> DataFrame:
     A missing payroll month or NULL component counts as 0; share is net pay over
     the month's P&L revenue; headcount is the exact number of employees paid.
     """
+    pnl = model.monthly_pnl
     months = M.months_of(model, period).select(F.col("month_start").alias("month"))
     pay = slice_monthly(model.monthly_payroll, M.months_of(model, period))
-    revenue = slice_monthly(model.monthly_pnl.select("month", "revenue"), M.months_of(model, period))
+    revenue = slice_monthly(pnl.select("month", "revenue"), M.months_of(model, period))
     heads = M.monthly_headcount(model, M.months_of(model, period))
     joined = months.join(pay, "month", "left").join(revenue, "month", "left").join(heads, "month", "left")
 

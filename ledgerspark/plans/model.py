@@ -80,7 +80,18 @@ class LedgerModel:
     # Dimensions.
     @cached_property
     def bounds(self) -> DataFrame:
-        return cal.bounds_from_days(self.daily, self.today)
+        """(dmin, dmax) of the calendar.
+
+        When the model already holds the stored per-day rollup, the bounds are
+        read from it at no cost. Otherwise they come from one aggregation over
+        the date columns of the three payment feeds, so a job that needs only
+        the bounds (month slices of the cash-flow, category and payroll views)
+        reads one column per feed and stores no rollup. Both give the same
+        row; the choice only saves work.
+        """
+        if "daily" in self.__dict__:
+            return cal.bounds_from_days(self.daily, self.today)
+        return cal.date_bounds(self.bank, self.card, self.payroll, self.today)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -108,7 +119,8 @@ class LedgerModel:
 
     @cached_property
     def monthly_pnl(self) -> DataFrame:
-        return statements.monthly_pnl(self.fact, self.calendar, self.daily)
+        daily = self.daily
+        return statements.monthly_pnl(self.fact, self.calendar, daily)
 
     @cached_property
     def monthly_cashflow(self) -> DataFrame:
@@ -120,15 +132,18 @@ class LedgerModel:
 
     @cached_property
     def daily_bank_net(self) -> DataFrame:
-        return statements.daily_bank_net(self.fact, self.calendar, self.daily)
+        daily = self.daily
+        return statements.daily_bank_net(self.fact, self.calendar, daily)
 
     @cached_property
     def daily_cash_balance(self) -> DataFrame:
-        return statements.daily_cash_balance(self.fact, self.calendar, self.daily)
+        daily = self.daily
+        return statements.daily_cash_balance(self.fact, self.calendar, daily)
 
     @cached_property
     def burn_mtd(self) -> DataFrame:
-        return statements.daily_burn_mtd(self.fact, self.calendar, self.daily)
+        daily = self.daily
+        return statements.daily_burn_mtd(self.fact, self.calendar, daily)
 
     @cached_property
     def expense_by_category_month(self) -> DataFrame:
