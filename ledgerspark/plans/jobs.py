@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import measures as M
-from ledgerspark.operators import corrections, quality, reconciliation, reports, statements, variants
+from ledgerspark.operators import corrections, quality, reconciliation, recurring, reports, statements, variants
 from ledgerspark.operators import ledger as L
 from ledgerspark.operators.selection import Period, bridge_selection as _bridge, slice_daily as _slice_daily
 from ledgerspark.operators.selection import slice_monthly as _slice_monthly
@@ -171,6 +171,21 @@ def payroll_feed_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFram
     return reconciliation.payroll_feeds(model.payroll, model.payroll_detail)
 
 
+def recurring_outflows(
+    spark: SparkSession,
+    feeds_dir: str,
+    min_months: int = recurring.MIN_MONTHS,
+    min_coverage: float = recurring.MIN_COVERAGE,
+) -> DataFrame:
+    """Per fact description: months paid, span, coverage, total and monthly average, and whether it recurs.
+
+    Recurring descriptions (paid in at least ``min_months`` months and in at
+    least ``min_coverage`` of the months of their span) are the fixed costs
+    behind the burn.
+    """
+    return recurring.recurring_outflows(_model(spark, feeds_dir).fact, min_months, min_coverage)
+
+
 def pay_slip_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every pay slip tested against gross pay - deductions = net pay.
 

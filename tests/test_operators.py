@@ -273,3 +273,46 @@ def test_pay_slip_check_against_brute_force(spark):
     assert got["balanced"].deductions == D("200.5") and got["off by a cent"].difference == D("-0.01")
     assert got["no gross_pay"].recovered_value == D("1000") and got["no net_pay"].recovered_value == D("799.5")
     assert got["no cpp"].recovered_value == D("40") and got["reversal"].status == "balanced"
+
+
+def test_recurring_outflows_against_brute_force(spark):
+    from ledgerspark.operators.recurring import recurring_outflows
+
+    # Made-up fact rows: monthly rent across a year end, a supplier with gaps,
+    # a one-off purchase, a NULL description, an undated outflow and inflows.
+    rows = []
+    for month in range(1, 13):
+        day = dt.date(2023 + (month + 8) // 12, (month + 8) % 12 + 1, 1)
+        rows.append((day, "Rent", D("-1500")))
+    for day in [dt.date(2024, 1, 3), dt.date(2024, 1, 20), dt.date(2024, 4, 2), dt.date(2024, 5, 9)]:
+        rows.append((day, "Beans", D("-99.5")))
+    rows += [
+        (dt.date(2024, 2, 2), "Oven", D("-2500")),
+        (dt.date(2024, 2, 2), None, D("-1")),
+        (dt.date(2024, 3, 2), None, D("-2")),
+        (None, "Rent", D("-1500")),
+        (dt.date(2024, 2, 5), "Rent", D("40")),
+        (dt.date(2024, 2, 5), "Till", D("300")),
+    ]
+    fact = spark.createDataFrame(rows, "txn_date date, description string, amount decimal(20,6)")
+    got = {r.description: r for r in recurring_outflows(fact, min_months=3, min_coverage=0.75).collect()}
+
+    expected = {}
+    for desc in {r[1] for r in rows}:
+        paid = [(d, -a) for d, name, a in rows if name == desc and d is not None and a < 0]
+        if not paid:
+            continue
+        months = sorted({(d.year, d.month) for d, _ in paid})
+        span = (months[-1][0] - months[0][0]) * 12 + months[-1][1] - months[0][1] + 1
+        total = sum(a for _, a in paid)
+        expected[desc] = (len(paid), len(months), span, total, len(months) >= 3 and len(months) / span >= 0.75)
+    assert set(got) == set(expected) == {"Rent", "Beans", "Oven", None}
+    for desc, (n, active, span, total, is_recurring) in expected.items():
+        r = got[desc]
+        assert (r.outflow_rows, r.months_active, r.span_months, r.total_outflow, r.recurring) == (
+            n, active, span, total, is_recurring,
+        ), desc
+        assert r.coverage == pytest.approx(active / span)
+        assert r.avg_monthly_outflow == (total / active).quantize(D("0.000001"))
+    assert got["Rent"].recurring and got["Rent"].first_month == dt.date(2023, 10, 1) and got["Rent"].span_months == 12
+    assert got["Beans"].months_active == 3 and got["Beans"].span_months == 5 and not got["Beans"].recurring
