@@ -80,13 +80,24 @@ def row_counts(frames: dict[str, DataFrame], key: str) -> DataFrame:
 def write_date_clustered(df: DataFrame, date_col: str, table: str, folder: str, rows_per_file: int = 2_000_000) -> DataFrame:
     """Store a table range-partitioned and sorted by date so date-range reads skip row groups.
 
-    Undated rows are kept: they sort first and land in the first range. Each
+    Undated rows are kept: they sort first and land in the first ranges. Each
     task writes one contiguous date range, split into files of at most
     ``rows_per_file`` rows, and Parquet min/max statistics then let a date
     predicate skip every file and row group outside its range.
+
+    The ranges are cut on (date, row position), so one date, the undated rows
+    or a block of identical rows holding a large share of the table is split
+    over several tasks instead of landing in one; neighbouring files then
+    share at most their boundary date. The row position is fixed by the
+    input partitioning, so a recomputed task places its rows the same way.
     """
-    clustered = df.repartitionByRange(F.col(date_col).asc_nulls_first()).sortWithinPartitions(
-        F.col(date_col).asc_nulls_first()
+    position = "__row_position"
+    date = F.col(date_col).asc_nulls_first()
+    clustered = (
+        df.withColumn(position, F.monotonically_increasing_id())
+        .repartitionByRange(date, F.col(position))
+        .sortWithinPartitions(date, F.col(position))
+        .drop(position)
     )
     return replace_table(clustered, table, folder, max_records_per_file=rows_per_file)
 

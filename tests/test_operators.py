@@ -193,7 +193,7 @@ def test_date_clustered_files_hold_disjoint_ranges(spark, data_root):
         stored.filter(F.col("txn_date").isNotNull())
         .groupBy(F.input_file_name().alias("file"))
         .agg(F.min("txn_date").alias("lo"), F.max("txn_date").alias("hi"))
-        .orderBy("lo")
+        .orderBy("lo", "hi")
         .collect()
     )
     assert len(ranges) > 1
@@ -201,6 +201,43 @@ def test_date_clustered_files_hold_disjoint_ranges(spark, data_root):
         assert before.hi <= after.lo
 
 
+def test_date_clustered_write_splits_a_hot_date_and_undated_rows(spark, tmp_path):
+    from ledgerspark.sinks.tables import write_date_clustered
+
+    # Made-up rows: a third identical undated rows, a third identical rows on
+    # one day, and a third spread over many days.
+    hot_day = dt.date(2024, 3, 1)
+    rows = (
+        [(None, "undated", D("-1"))] * 15000
+        + [(hot_day, "hot", D("-2"))] * 15000
+        + [(dt.date(2020, 1, 1) + dt.timedelta(days=i % 2000), f"r{i}", D(i)) for i in range(15000)]
+    )
+    df = spark.createDataFrame(rows, "txn_date date, description string, amount decimal(20,6)").repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = write_date_clustered(df, "txn_date", "skew_check.fact", str(tmp_path / "fact"))
+        files = (
+            stored.groupBy(F.input_file_name().alias("file"))
+            .agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.min("txn_date").alias("lo"),
+                F.max("txn_date").alias("hi"),
+                F.sum(F.col("txn_date").isNull().cast("int")).alias("undated"),
+                F.sum((F.col("txn_date") == F.lit(hot_day)).cast("int")).alias("hot"),
+            )
+            .collect()
+        )
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(f.rows for f in files) == len(rows)
+    assert sum(1 for f in files if f.undated) >= 2
+    assert sum(1 for f in files if f.hot) >= 2
+    assert max(f.rows for f in files) < len(rows) / 3
+    dated = sorted((f for f in files if f.lo is not None), key=lambda f: (f.lo, f.hi))
+    for before, after in zip(dated, dated[1:]):
+        assert before.hi <= after.lo
+
+
 def test_publishing_twice_gives_the_same_tables(spark, data_root):
     feeds_dir = f"{data_root}/odd"
     first = sorted(tuple(r) for r in jobs.publish_typed_tables(spark, feeds_dir).collect())
