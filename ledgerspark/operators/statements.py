@@ -181,12 +181,22 @@ def transaction_count(fact: DataFrame) -> DataFrame:
 def report_order(expenses_by_category: DataFrame) -> DataFrame:
     """Number the category view in report order: month ascending (NULL last), expenses descending, category.
 
-    The numbering window is global, but its input is the aggregated view: one
-    row per month and category label.
+    A single ordered window would number every row in one task. Instead each
+    month's rows are numbered in a window partitioned by month, and each month
+    adds the number of rows of all earlier months, taken from a window over
+    one count per month (bounded by the calendar's months, plus the NULL
+    month) and broadcast back.
     """
-    order = Window.orderBy(F.asc_nulls_last("month"), F.desc("expenses"), F.asc("category"))
-    return expenses_by_category.select(
-        F.row_number().over(order).cast("bigint").alias("position"), "month", "category", "expenses"
+    within = Window.partitionBy("month").orderBy(F.desc("expenses"), F.asc("category"))
+    ranked = expenses_by_category.withColumn("_rank", F.row_number().over(within))
+    counts = expenses_by_category.groupBy("month").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(F.asc_nulls_last("month")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        F.col("month").alias("_month"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+    )
+    joined = ranked.join(F.broadcast(offsets), on=ranked["month"].eqNullSafe(offsets["_month"]), how="inner")
+    return joined.select(
+        (F.col("_offset") + F.col("_rank")).cast("bigint").alias("position"), "month", "category", "expenses"
     )
 
 

@@ -353,3 +353,29 @@ def test_recurring_outflows_against_brute_force(spark):
         assert r.avg_monthly_outflow == (total / active).quantize(D("0.000001"))
     assert got["Rent"].recurring and got["Rent"].first_month == dt.date(2023, 10, 1) and got["Rent"].span_months == 12
     assert got["Beans"].months_active == 3 and got["Beans"].span_months == 5 and not got["Beans"].recurring
+
+
+def test_report_order_numbers_across_months(spark):
+    from ledgerspark.operators.statements import report_order
+
+    # Made-up view rows: ties on expenses, a NULL expense and the NULL month.
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    rows = [
+        (feb, "Rent", D("100")),
+        (jan, "Food", D("5")),
+        (None, "Food", D("7")),
+        (jan, "Bar", D("5")),
+        (feb, "Fees", None),
+        (jan, "Tea", D("9")),
+        (None, "Rent", D("1")),
+        (feb, "Zinc", D("100")),
+    ]
+    view = spark.createDataFrame(rows, "month date, category string, expenses decimal(38,6)")
+
+    def key(r):
+        month, category, expenses = r
+        return (month is None, month or jan, expenses is None, -(expenses or 0), category)
+
+    expected = [(i + 1, *r) for i, r in enumerate(sorted(rows, key=key))]
+    got = sorted(tuple(r) for r in report_order(view).collect())
+    assert got == expected
