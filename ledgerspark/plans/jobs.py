@@ -186,6 +186,16 @@ def recurring_outflows(
     return recurring.recurring_outflows(_model(spark, feeds_dir).fact, min_months, min_coverage)
 
 
+def fixed_variable_burn(
+    spark: SparkSession,
+    feeds_dir: str,
+    min_months: int = recurring.MIN_MONTHS,
+    min_coverage: float = recurring.MIN_COVERAGE,
+) -> DataFrame:
+    """Per month: outflows to recurring descriptions (fixed), to all others (variable), total and fixed share."""
+    return recurring.fixed_variable_burn(_model(spark, feeds_dir).fact, min_months, min_coverage)
+
+
 def pay_slip_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every pay slip tested against gross pay - deductions = net pay.
 

@@ -379,3 +379,38 @@ def test_report_order_numbers_across_months(spark):
     expected = [(i + 1, *r) for i, r in enumerate(sorted(rows, key=key))]
     got = sorted(tuple(r) for r in report_order(view).collect())
     assert got == expected
+
+
+def test_fixed_variable_burn_against_brute_force(spark):
+    from ledgerspark.operators.recurring import fixed_variable_burn
+
+    # Made-up fact rows: rent every month, a supplier paid in 3 of 5 months,
+    # a one-off purchase, a NULL description, an undated outflow and an inflow.
+    rows = [(dt.date(2024, m, 1), "Rent", D("-1000")) for m in range(1, 7)]
+    rows += [(dt.date(2024, m, 9), "Beans", D("-50")) for m in (1, 3, 5)]
+    rows += [(dt.date(2024, 2, 2), "Oven", D("-700")), (dt.date(2024, 2, 2), None, D("-3"))]
+    rows += [(None, "Rent", D("-1000")), (dt.date(2024, 2, 5), "Till", D("300"))]
+    fact = spark.createDataFrame(rows, "txn_date date, description string, amount decimal(20,6)")
+
+    paid = [(d.replace(day=1), name, -a) for d, name, a in rows if d is not None and a < 0]
+    months_of = {}
+    for month, name, _ in paid:
+        months_of.setdefault(name, set()).add(month)
+
+    def recurring(name):
+        ms = sorted(months_of[name])
+        span = (ms[-1].year - ms[0].year) * 12 + ms[-1].month - ms[0].month + 1
+        return len(ms) >= 3 and len(ms) / span >= 0.75
+
+    expected = {}
+    for month, name, a in paid:
+        fixed, variable = expected.get(month, (D(0), D(0)))
+        expected[month] = (fixed + a, variable) if recurring(name) else (fixed, variable + a)
+    got = {r.month: r for r in fixed_variable_burn(fact).collect()}
+    assert set(got) == set(expected)
+    for month, (fixed, variable) in expected.items():
+        r = got[month]
+        assert (r.fixed_outflow, r.variable_outflow, r.total_outflow) == (fixed, variable, fixed + variable), month
+        assert r.fixed_share == pytest.approx(float(fixed / (fixed + variable)))
+    assert got[dt.date(2024, 3, 1)].variable_outflow == D("50")
+    assert got[dt.date(2024, 2, 1)].fixed_outflow == D("1000") and got[dt.date(2024, 2, 1)].variable_outflow == D("703")
