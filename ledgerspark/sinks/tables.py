@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def new_run_id() -> str:
@@ -34,34 +35,43 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def replace_table(df: DataFrame, table: str, folder: str, max_records_per_file: int | None = None) -> DataFrame:
-    """Write ``df`` as a new version under ``folder`` and swap the catalog table onto it.
-
-    ``table`` is ``database.name``; the database is created when missing.
-    Returns the table as stored.
-    """
-    spark = df.sparkSession
-    database, name = table.split(".", 1)
-    ensure_database(spark, database)
+def write_version(df: DataFrame, folder: str, max_records_per_file: int | None = None) -> str:
+    """Write ``df`` to a new folder under ``folder`` and return its path."""
     path = f"{folder.rstrip('/')}/{new_run_id()}"
     writer = df.write.mode("errorifexists").format("parquet")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.save(path)
+    return path
+
+
+def point_table(spark: SparkSession, table: str, path: str, schema: T.StructType) -> DataFrame:
+    """Let the catalog table ``database.name`` show the files under ``path``; both are created when missing."""
+    database, name = table.split(".", 1)
+    ensure_database(spark, database)
     quoted = _quote(table)
     if spark.catalog.tableExists(f"{database}.{name}"):
         current = spark.table(quoted).schema
-        if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in df.schema]:
+        if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in schema]:
             spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{path}'")
             spark.catalog.refreshTable(quoted)
             return spark.table(quoted)
         # A changed schema cannot be swapped in place: re-register the external
         # table (its files are untouched by the drop).
         spark.sql(f"DROP TABLE {quoted}")
-    spark.catalog.createTable(quoted, path=path, source="parquet", schema=df.schema)
+    spark.catalog.createTable(quoted, path=path, source="parquet", schema=schema)
     return spark.table(quoted)
 
 
+def replace_table(df: DataFrame, table: str, folder: str, max_records_per_file: int | None = None) -> DataFrame:
+    """Write ``df`` as a new version under ``folder`` and swap the catalog table onto it.
+
+    ``table`` is ``database.name``; the database is created when missing.
+    Returns the table as stored.
+    """
+    return point_table(df.sparkSession, table, write_version(df, folder, max_records_per_file), df.schema)
+
+
 def publish_tables(tables: dict[str, DataFrame], database: str, root: str) -> DataFrame:
     """Replace each table of ``database`` in full; returns (table_name, rows) read back from storage."""
     stored = {name: replace_table(df, f"{database}.{name}", f"{root}/{database}/{name}") for name, df in tables.items()}
@@ -78,12 +88,16 @@ def row_counts(frames: dict[str, DataFrame], key: str) -> DataFrame:
 
 
 def write_date_clustered(df: DataFrame, date_col: str, table: str, folder: str, rows_per_file: int = 2_000_000) -> DataFrame:
-    """Store a table range-partitioned and sorted by date so date-range reads skip row groups.
+    """Store a table clustered by date, in files of at most ``rows_per_file`` rows."""
+    return replace_table(clustered_by_date(df, date_col), table, folder, max_records_per_file=rows_per_file)
+
+
+def clustered_by_date(df: DataFrame, date_col: str) -> DataFrame:
+    """The rows range-partitioned and sorted by date, so that reads of a date range skip row groups.
 
     Undated rows are kept: they sort first and land in the first ranges. Each
-    task writes one contiguous date range, split into files of at most
-    ``rows_per_file`` rows, and Parquet min/max statistics then let a date
-    predicate skip every file and row group outside its range.
+    task holds one contiguous date range, and Parquet min/max statistics then
+    let a date predicate skip every file and row group outside its range.
 
     The ranges are cut on (date, row position), so one date, the undated rows
     or a block of identical rows holding a large share of the table is split
@@ -93,13 +107,12 @@ def write_date_clustered(df: DataFrame, date_col: str, table: str, folder: str,
     """
     position = "__row_position"
     date = F.col(date_col).asc_nulls_first()
-    clustered = (
+    return (
         df.withColumn(position, F.monotonically_increasing_id())
         .repartitionByRange(date, F.col(position))
         .sortWithinPartitions(date, F.col(position))
         .drop(position)
     )
-    return replace_table(clustered, table, folder, max_records_per_file=rows_per_file)
 
 
 def publish_views(views: dict[str, DataFrame]) -> DataFrame:
