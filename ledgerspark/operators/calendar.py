@@ -77,8 +77,3 @@ def months(bounds: DataFrame) -> DataFrame:
     first = F.trunc("dmin", "month")
     last = F.trunc("dmax", "month")
     return bounds.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-
-
-def month_count_bound() -> int:
-    """Most month rows a calendar can have (years 0000-9999); used to justify broadcasting months."""
-    return 10_000 * 12

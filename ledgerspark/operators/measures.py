@@ -1,8 +1,7 @@
 """Report measures under a date selection.
 
 Each measure takes a ``LedgerModel`` and a ``Period`` and returns a DataFrame,
-one row unless stated. Day measures read the fact through a date predicate that
-is pushed into the scans; month measures read the monthly views through a
+one row unless stated. Day measures filter the stored per-day rollup; month measures read the monthly views through a
 broadcast semi-join on the selected months (a partial month counts whole).
 Totals over no rows are 0. Ratios are fractions as doubles, NULL when the
 denominator is 0 or missing; both sides are converted to double before
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.ledger import PAYROLL_SOURCE
 from ledgerspark.operators.selection import Period, selected_months, slice_daily, slice_monthly
 from ledgerspark.schemas import MONEY_SUM
+from ledgerspark.session import stored
 
 
 def _money(c: Column) -> Column:
@@ -45,14 +45,6 @@ def beside(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first.select("*", *packed).select(*first.columns, *unpacked)
 
 
-def _positive(c: Column) -> Column:
-    return F.when(c > 0, c).otherwise(F.lit(0))
-
-
-def _negative_as_positive(c: Column) -> Column:
-    return F.when(c < 0, -c).otherwise(F.lit(0))
-
-
 def day_totals(model, period: Period) -> DataFrame:
     """One row: revenue, expenses and net income of the fact rows dated on selected days.
 
@@ -89,13 +81,15 @@ def net_income_margin(model, period: Period) -> DataFrame:
 def revenue_yoy(model, period: Period) -> DataFrame:
     """Revenue YoY: (current - prior) / prior, prior being revenue over the range a year earlier.
 
-    One pass over the per-day rollup reads both ranges; each day is summed
-    into the range(s) it falls in.
+    An open side of the range ends with the calendar. One pass over the per-day
+    rollup reads both ranges; each day is summed into the range(s) it falls in.
     """
+    daily = model.daily
+    period = period.closed(model.bounds)
     prior_period = period.year_earlier()
     a = F.col("inflow")
     in_now, in_prior = period.contains("txn_date"), prior_period.contains("txn_date")
-    totals = model.daily.filter(in_now | in_prior).agg(
+    totals = daily.filter(in_now | in_prior).agg(
         _money(F.coalesce(F.sum(F.when(in_now, a)), F.lit(0))).alias("current"),
         _money(F.coalesce(F.sum(F.when(in_prior, a)), F.lit(0))).alias("prior"),
     )
@@ -227,6 +221,30 @@ def payroll_yoy(model, period: Period) -> DataFrame:
     )
 
 
+def payroll_ratios_by_basis(model, bases: tuple[str, ...] = ("net_pay", "gross_pay")) -> DataFrame:
+    """Per calendar month and pay component: payroll, its share of revenue, and its change from a year earlier.
+
+    A month without pay slips has a payroll of 0. The month a year earlier
+    counts even if it lies before the calendar.
+    """
+    pnl = model.monthly_pnl
+    values = F.explode(F.array(*(F.struct(F.lit(b).alias("basis"), F.coalesce(b, F.lit(0)).alias("payroll")) for b in bases)))
+    pay = stored(model.monthly_payroll.where("month IS NOT NULL").select("month", values.alias("v")).select("month", "v.*"))
+    earlier = pay.select(F.add_months("month", 12).alias("month"), "basis", F.col("payroll").alias("prior_payroll"))
+    rows = pnl.select("month", "revenue", F.explode(F.array(*map(F.lit, bases))).alias("basis"))
+    rows = rows.join(pay, ["month", "basis"], "left").join(earlier, ["month", "basis"], "left")
+    payroll, prior = (_money(F.coalesce(c, F.lit(0))) for c in ("payroll", "prior_payroll"))
+    return rows.select("month", "basis", payroll.alias("payroll"), "revenue", prior.alias("prior_payroll")).select(
+        "month",
+        "basis",
+        "payroll",
+        "revenue",
+        ratio(F.col("payroll"), F.col("revenue")).alias("share"),
+        "prior_payroll",
+        ratio(F.col("payroll") - F.col("prior_payroll"), F.col("prior_payroll")).alias("yoy"),
+    )
+
+
 def payroll_rows(model) -> DataFrame:
     return model.fact.filter(F.col("source") == PAYROLL_SOURCE)
 

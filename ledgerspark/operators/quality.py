@@ -83,26 +83,28 @@ def feed_validation_report(feeds: dict[str, DataFrame]) -> DataFrame:
     included. Money: missing is NULL or empty after the edits; unparsed is 0.
     The four counts add up to rows.
     """
-    dates = date_cells(feeds).withColumn("status", date_status("text"))
-    money = money_cells(feeds).withColumn("status", money_status("text"))
-    cells = dates.unionByName(money)
-    s = F.col("status")
-
-    def n(cond: Column) -> Column:
-        return F.count(F.when(cond, F.lit(1))).cast("bigint")
-
-    return cells.groupBy("feed", "column").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        n(s == OK).alias("ok"),
-        n(s.isin(NULL, EMPTY)).alias("missing"),
-        n(s == UNPARSED).alias("unparsed"),
-        n(s == REJECTED).alias("rejected"),
-    )
+    reports = []
+    for name, raw in feeds.items():
+        _, date_col, money, _ = FEEDS[name]
+        status = {date_col: date_status(date_col)} | {c: money_status(c) for c in money}
+        counts = [
+            F.struct(
+                F.lit(column).alias("column"),
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(s == OK).alias("ok"),
+                F.count_if(s.isin(NULL, EMPTY)).alias("missing"),
+                F.count_if(s == UNPARSED).alias("unparsed"),
+                F.count_if(s == REJECTED).alias("rejected"),
+            )
+            for column, s in status.items()
+        ]
+        reports.append(raw.agg(F.array(*counts).alias("counts")).select(F.lit(name).alias("feed"), F.inline("counts")))
+    return _union(reports)
 
 
 def assert_no_rejections(report: DataFrame) -> DataFrame:
     """Fail when any value of the validation report was rejected; return the report otherwise."""
-    bad = report.filter(F.col("rejected") > 0).select("feed", "column", "rejected").limit(20).collect()
+    bad = report.filter(F.col("rejected") > 0).select("feed", "column", "rejected").collect()
     if bad:
         detail = ", ".join(f"{r.feed}.{r.column}: {r.rejected}" for r in bad)
         raise ValueError(f"rejected values in the feeds: {detail}")

@@ -7,6 +7,8 @@ computed over the whole calendar first and sliced last.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,3 +144,29 @@ def payroll_summary(model, period: Period) -> DataFrame:
         M.ratio(net, F.col("revenue")).alias("share"),
         F.coalesce(F.col("headcount"), F.lit(0)).cast("bigint").alias("headcount"),
     )
+
+
+def chosen_days_and_months(model, days: list[dt.date], months: list[dt.date]) -> DataFrame:
+    """Figures of freely chosen days, and of chosen whole months, per month that they touch.
+
+    The two selections are reported apart, as ``selection`` 'days' and 'months'.
+    Days outside the calendar are left out. ``revenue`` and ``expenses`` cover
+    the selected days only, the columns beginning with ``month_`` the whole month.
+    """
+    daily = model.daily
+    chosen = {"days": F.col("date").isin(days), "months": F.col("month_start").isin([d.replace(day=1) for d in months])}
+    label = F.explode(F.filter(F.array(*(F.when(c, F.lit(name)) for name, c in chosen.items())), lambda name: name.isNotNull()))
+    selected = model.calendar.select(F.col("month_start").alias("month"), F.col("date").alias("txn_date"), label.alias("selection"))
+    money = "decimal(38,6)"
+    sums = selected.join(daily.select("txn_date", "inflow", "outflow"), "txn_date", "left").groupBy("selection", "month")
+    figures = sums.agg(
+        F.count(F.lit(1)).alias("days"),
+        F.coalesce(F.sum("inflow"), F.lit(0)).cast(money).alias("revenue"),
+        F.coalesce(F.sum("outflow"), F.lit(0)).cast(money).alias("expenses"),
+    )
+    pnl = model.monthly_pnl.select("month", F.col("revenue").alias("month_revenue"), F.col("expenses").alias("month_expenses"))
+    pay = model.monthly_payroll.select("month", "net_pay")
+    net_pay = F.coalesce("net_pay", F.lit(0)).cast(money).alias("month_net_pay")
+    return figures.join(pnl, "month", "left").join(pay, "month", "left").select(
+        "selection", "month", "days", "revenue", "expenses", "month_revenue", "month_expenses", net_pay
+    )

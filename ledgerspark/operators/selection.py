@@ -5,8 +5,8 @@ filtered to exactly those days; monthly views are filtered to every month that
 contains a selected day, so a partial month selects the whole month.
 
 Every dated fact row lies inside the calendar (the calendar spans the same
-feeds), so a day slice is a plain date predicate that Catalyst pushes into the
-Parquet scans. Month slices are left-semi joins against the selected months,
+feeds), so a day slice is a plain date predicate. On a stored typed table it
+reaches the Parquet scan; raw feeds hold dates as text and are read whole. Month slices are left-semi joins against the selected months,
 broadcast because there are at most 120,000 months in any calendar.
 """
 
@@ -61,19 +61,21 @@ class Period:
             cond = cond & (col <= F.lit(self.end))
         return cond
 
+    def closed(self, bounds: DataFrame) -> Period:
+        """The range with an open side ended at the calendar's; ``bounds`` is its one row of first and last day."""
+        if self.start and self.end:
+            return self
+        dmin, dmax = bounds.select("dmin", "dmax").first()
+        return Period(self.start or dmin, self.end or dmax)
+
     def year_earlier(self) -> Period:
-        """The same range twelve months earlier; a month-end end stays a month end."""
+        """The same closed range twelve months earlier; a month-end end stays a month end."""
         return Period(
             shift_months(self.start, -12) if self.start else None,
             shift_months(self.end, -12, keep_month_end=True) if self.end else None,
         )
 
 
-def selected_days(calendar: DataFrame, period: Period) -> DataFrame:
-    """The calendar rows of the selected days."""
-    return calendar.filter(period.contains("date"))
-
-
 def selected_months(bounds: DataFrame, period: Period) -> DataFrame:
     """(month_start) of every month holding a selected day.
 

@@ -58,9 +58,9 @@ def calendar_days(calendar: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def calendar_fill(calendar: DataFrame, fact: DataFrame) -> DataFrame:
+def calendar_fill(calendar: DataFrame, daily: DataFrame) -> DataFrame:
     """(date, txn_rows, net_amount) for every calendar day; 0 rows and NULL net when idle."""
-    days = calendar_days(calendar, daily_rollup(fact))
+    days = calendar_days(calendar, daily)
     return days.select(
         "date",
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("txn_rows"),

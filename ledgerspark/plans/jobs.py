@@ -26,13 +26,16 @@ from ledgerspark.operators.selection import slice_monthly as _slice_monthly
 from ledgerspark.operators.typing import typed_feed
 from ledgerspark.plans.model import LedgerModel
 from ledgerspark.schemas import PAYMENT_FEEDS
-from ledgerspark.session import shared_dir
+from ledgerspark.session import shared_dir, stored
 from ledgerspark.sinks import tables as sinks
 from ledgerspark.sources.feeds import read_feeds
 
 # The sample report selection: mid-month start, month-end end.
 DEFAULT_START = dt.date(2024, 3, 15)
 DEFAULT_END = dt.date(2024, 9, 30)
+# Sample selections of separate days and of whole months.
+SAMPLE_DAYS = (dt.date(2024, 2, 29), dt.date(2024, 7, 1), dt.date(2024, 7, 15), dt.date(2024, 12, 24))
+SAMPLE_MONTHS = (dt.date(2023, 12, 1), dt.date(2024, 12, 1))
 ANALYTICS = "analytics"
 
 
@@ -270,7 +273,8 @@ def months_dim(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def calendar_fill(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every calendar day with its fact row count and net amount, idle days padded."""
     model = _model(spark, feeds_dir)
-    return statements.calendar_fill(model.calendar, model.fact)
+    daily = model.daily
+    return statements.calendar_fill(model.calendar, daily)
 
 
 # --- Report views -------------------------------------------------------------
@@ -313,7 +317,7 @@ def expense_by_category_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def report_order(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The category view numbered in report order."""
-    return statements.report_order(_model(spark, feeds_dir).expense_by_category_month)
+    return statements.report_order(stored(_model(spark, feeds_dir).expense_by_category_month))
 
 
 def pnl_preview(spark: SparkSession, feeds_dir: str, n: int = 5) -> DataFrame:
@@ -486,6 +490,16 @@ def payroll_summary(spark: SparkSession, feeds_dir: str, start=DEFAULT_START, en
     return reports.payroll_summary(_full_model(spark, feeds_dir), _period(start, end))
 
 
+def payroll_ratios_by_basis(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Payroll on net and on gross pay per month: share of revenue and change from a year earlier."""
+    return M.payroll_ratios_by_basis(_full_model(spark, feeds_dir))
+
+
+def chosen_days_and_months(spark: SparkSession, feeds_dir: str, days=SAMPLE_DAYS, months=SAMPLE_MONTHS) -> DataFrame:
+    """Report figures for separate days and for whole months, chosen freely."""
+    return reports.chosen_days_and_months(_full_model(spark, feeds_dir), list(days), list(months))
+
+
 def report_page_datasets(model: LedgerModel, period: Period) -> dict[str, DataFrame]:
     """Every dataset behind the four report pages for one selection."""
     return {
@@ -517,18 +531,12 @@ def report_pages_refresh(spark: SparkSession, feeds_dir: str, start=DEFAULT_STAR
 
 
 def _stored_model(spark: SparkSession, feeds_dir: str) -> LedgerModel:
-    """A model over typed tables written once to the shared folder, which cuts the parse lineage."""
+    """A model whose fact and pay slips are parsed once and stored, the fact clustered by date."""
     model = _full_model(spark, feeds_dir)
-    typed = {
-        name: _store(getattr(model, name), name, "report_pages_input")
-        for name in ("bank_main", "bank_secondary", "card", "payroll", "payroll_detail")
-    }
-    return LedgerModel.from_typed(
-        {
-            **typed,
-            "bank": L.union_accounts({"Main": typed["bank_main"], "Secondary": typed["bank_secondary"]}),
-        }
-    )
+    fact = _store(sinks.clustered_by_date(model.fact, "txn_date"), "fact", "report_pages_input")
+    slips = _store(model.payroll_detail, "payroll_detail", "report_pages_input")
+    daily = stored(statements.daily_rollup(fact))
+    return LedgerModel.from_typed({"fact": fact, "payroll_detail": slips, "daily": daily})
 
 
 # --- Publishing ---------------------------------------------------------------
@@ -536,8 +544,11 @@ def _stored_model(spark: SparkSession, feeds_dir: str) -> LedgerModel:
 
 def publish_typed_tables(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Replace the six typed tables of the analytics namespace; (table_name, rows) read back."""
-    model = _full_model(spark, feeds_dir)
-    return sinks.publish_tables(model.typed_tables(), ANALYTICS, shared_dir(spark))
+    tables = _full_model(spark, feeds_dir).typed_tables()
+    accounts = {"Main": _store(tables["bank_main"], "bank_main"), "Secondary": _store(tables["bank_secondary"], "bank_secondary")}
+    tables["bank"] = L.union_accounts(accounts)
+    rest = {name: _store(tables[name], name) for name in ("bank", "card", "payroll", "payroll_detail")}
+    return sinks.row_counts({"bank_main": accounts["Main"], "bank_secondary": accounts["Secondary"], **rest}, "table_name")
 
 
 def date_clustered_fact_write(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -552,12 +563,12 @@ def date_clustered_fact_write(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Register the fact and the five report views by name; (view_name, rows) queried by name."""
-    return sinks.publish_views(_full_model(spark, feeds_dir).views())
+    return sinks.publish_views(_stored_model(spark, feeds_dir).views())
 
 
 def export_report_snapshot(spark: SparkSession, feeds_dir: str, path: str | None = None) -> DataFrame:
     """Copy the calendar and the six views out for the reporting tool; (dataset, rows) read back."""
-    model = _full_model(spark, feeds_dir)
+    model = _stored_model(spark, feeds_dir)
     datasets = {"calendar": model.calendar, **model.views()}
     return sinks.export_report_snapshot(datasets, path or f"{shared_dir(spark)}/report_snapshot")
 

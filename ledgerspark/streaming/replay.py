@@ -1,7 +1,7 @@
-"""Land the given feed tables as delivery rounds and run the streaming jobs over them.
+"""Build the streaming tables from history: replay landed feeds as delivery rounds.
 
-The given tables hold every delivery in one file each; a file stream needs the
-deliveries as separate files. Each round lands the rows exported in one slice
+The feed tables hold all deliveries so far; a file stream needs them as separate
+files. Each round lands the rows exported in one slice
 of the delivery period (sorted by exported_at) and then runs the stream with
 ``available_now``, which resumes from the checkpoint of the previous round.
 The final tables therefore come from several stops and restarts.
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.plans.reference_sql import with_model
 from ledgerspark.schemas import PAYMENT_FEEDS
 from ledgerspark.session import shared_dir
 from ledgerspark.sinks.tables import new_run_id
@@ -21,29 +20,6 @@ from ledgerspark.streaming import jobs
 
 ROUNDS = 3
 
-# DuckDB statements of the final stream outputs, over the shared model's CTEs:
-# the fact itself, its per-day and per-source totals, and the monthly P&L.
-STREAMING_FACT_INGEST_SQL = """SELECT txn_date, transaction_id, description, category, "type", amount, balance, source
-FROM fact
-"""
-STREAMING_DAILY_TOTALS_SQL = """SELECT txn_date, source, CAST(COUNT(*) AS BIGINT) AS txn_rows,
-  CAST(SUM(amount) AS DECIMAL(38,6)) AS net_amount
-FROM fact
-GROUP BY txn_date, source
-"""
-STREAMING_MONTHLY_PNL_SQL = """SELECT "month", revenue, expenses, net_income FROM monthly_pnl
-"""
-
-
-def reference_sql() -> dict[str, str]:
-    """Query name -> complete DuckDB statement of each streaming query."""
-    return {
-        "streaming_fact_ingest": with_model(STREAMING_FACT_INGEST_SQL),
-        "streaming_daily_totals": with_model(STREAMING_DAILY_TOTALS_SQL),
-        "streaming_monthly_pnl": with_model(STREAMING_MONTHLY_PNL_SQL),
-    }
-
-
 def _cutoffs(spark: SparkSession, sf_dir: str) -> list:
     stamps = None
     for feed in PAYMENT_FEEDS:
@@ -61,7 +37,7 @@ def _land_round(spark: SparkSession, sf_dir: str, landing: str, after, until) ->
             raw = raw.filter(F.col("exported_at") > F.lit(after))
         if until is not None:
             raw = raw.filter(F.col("exported_at") <= F.lit(until))
-        raw.sortWithinPartitions("exported_at").write.mode("append").parquet(jobs.landing_path(landing, feed))
+        raw.repartitionByRange("exported_at").sortWithinPartitions("exported_at").write.mode("append").parquet(jobs.landing_path(landing, feed))
 
 
 def _run_in_rounds(spark: SparkSession, sf_dir: str, run) -> str:
@@ -76,12 +52,15 @@ def _run_in_rounds(spark: SparkSession, sf_dir: str, run) -> str:
 
 
 def streaming_fact_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The transaction fact after all deliveries were streamed."""
     return jobs.read_fact_table(spark, _run_in_rounds(spark, sf_dir, jobs.run_fact_ingest))
 
 
 def streaming_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Totals per day and source after all deliveries were streamed."""
     return jobs.read_daily_totals(spark, _run_in_rounds(spark, sf_dir, jobs.run_daily_totals))
 
 
 def streaming_monthly_pnl(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The monthly profit and loss after all deliveries were streamed."""
     return jobs.read_monthly_pnl(spark, _run_in_rounds(spark, sf_dir, jobs.run_monthly_pnl))
