@@ -44,7 +44,9 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_docume
     ordered = dealt.sortWithinPartitions("key", "key2", F.desc("doc_id"), "position")
     holders = ordered.groupBy("key", "key2", "doc_id").agg(F.collect_list("position").alias("positions"))
     repeated = holders.groupBy("key", "key2").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-    surplus = holders.join(repeated.where(F.col("documents") >= least_documents), ["key", "key2"]).where("doc_id <> keeper")
+    # Read from a table, so that the join can split the holders of a common line over several tasks.
+    repeated = staged(repeated.where(F.col("documents") >= least_documents), "repeated-lines")
+    surplus = staged(holders, "line-holders").join(repeated, ["key", "key2"]).where("doc_id <> keeper")
     return (
         surplus.select("doc_id", F.explode("positions").alias("position"))
         .repartition("doc_id")
