@@ -225,7 +225,7 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
     def digest(part: pa.RecordBatch) -> pa.RecordBatch:
         ids, _ = vocabulary.value.encode(part.column("text"))
-        numbers = pc.binary_join(pa.LargeListArray.from_arrays(ids.offsets, ids.values.cast(pa.large_string())), " ")
+        numbers = pc.binary_join(pa.LargeListArray.from_arrays(ids.offsets, ids.values.cast(pa.large_string())), pa.scalar(" ", pa.large_string()))
         digests = [
             pa.array([hashlib.sha256(value.as_buffer()).hexdigest() for value in values])
             for values in (numbers.cast(pa.large_binary()), vocabulary.value.decode(ids))

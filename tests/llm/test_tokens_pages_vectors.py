@@ -90,3 +90,18 @@ def test_nearest_vectors(spark):
         hits += len(set(own.vec_id) & set(best))
     assert hits >= 0.9 * 75 * 20 and set(found.query_id) == set(range(0, 1500, 20))
     assert nearest_vectors.nearest_vectors(frame.where("vec_id >= 5000"), frame).count() == 0
+
+
+def test_document_tokens(spark, data_root):
+    """The digests of real documents are those of another library's ids and of the texts themselves."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, Path(path).read_bytes().splitlines())}
+    other = tiktoken.Encoding("other", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_root}/odd/documents.parquet").collect()}
+    found = byte_bpe.document_tokens(spark, f"{data_root}/odd").collect()
+    assert len(found) == len(texts)
+    for row in found:
+        ids = other.encode_ordinary(texts[row.doc_id])
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
