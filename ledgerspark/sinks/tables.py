@@ -72,12 +72,6 @@ def replace_table(df: DataFrame, table: str, folder: str, max_records_per_file:
     return point_table(df.sparkSession, table, write_version(df, folder, max_records_per_file), df.schema)
 
 
-def publish_tables(tables: dict[str, DataFrame], database: str, root: str) -> DataFrame:
-    """Replace each table of ``database`` in full; returns (table_name, rows) read back from storage."""
-    stored = {name: replace_table(df, f"{database}.{name}", f"{root}/{database}/{name}") for name, df in tables.items()}
-    return row_counts(stored, "table_name")
-
-
 def row_counts(frames: dict[str, DataFrame], key: str) -> DataFrame:
     """(key, rows): the row count of each named DataFrame, as one lazily unioned table."""
     counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias(key), "rows") for name, df in frames.items()]
