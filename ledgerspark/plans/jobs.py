@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import measures as M
-from ledgerspark.operators import corrections, quality, reconciliation, recurring, reports, statements, variants
+from ledgerspark.operators import balance_breaks, corrections, forecast, quality, reconciliation, recurring, reports
+from ledgerspark.operators import restatement, statements, suggestions, variants, year_end
 from ledgerspark.operators import ledger as L
 from ledgerspark.operators.selection import Period, bridge_selection as _bridge, slice_daily as _slice_daily
 from ledgerspark.operators.selection import slice_monthly as _slice_monthly
@@ -448,6 +449,39 @@ def approx_employees_monthly(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return M.approx_employees_monthly(_model(spark, feeds_dir))
 
 
+# --- Closing the books ---------------------------------------------------------
+
+
+def annual_tax_slips(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Pay, taxes and contributions per employee and year.
+
+    Slips without an employee or a date are listed in ``analytics.unassigned_pay_slips``.
+    """
+    slips = _full_model(spark, feeds_dir).payroll_detail
+    _store(year_end.unassigned_slips(slips), "unassigned_pay_slips")
+    return year_end.annual_tax_slips(slips)
+
+
+def restated_months(spark: SparkSession, feeds_dir: str, close_days: int = 10) -> DataFrame:
+    """Revenue and expenses per month when its books closed and now."""
+    return restatement.restated_months(read_feeds(spark, feeds_dir, PAYMENT_FEEDS), close_days)
+
+
+def statement_balance_breaks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Where an exported running balance doesn't follow from the booked amounts."""
+    return balance_breaks.statement_balance_breaks(read_feeds(spark, feeds_dir, PAYMENT_FEEDS))
+
+
+def suggest_categories(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A category for every description that has bank or card rows without one."""
+    return suggestions.suggest_categories(_model(spark, feeds_dir).fact.where(F.col("source") != L.PAYROLL_SOURCE))
+
+
+def cash_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The bank balance of the next six months, and forecasts of the last 24 beside what happened."""
+    return forecast.cash_forecast(_model(spark, feeds_dir).daily_bank_net)
+
+
 # --- Report pages -------------------------------------------------------------
 
 

@@ -1,0 +1,20 @@
+, newest AS (
+  SELECT source AS account, transaction_id AS id, txn_date, balance,
+    sum(COALESCE(amount, 0)) OVER (PARTITION BY source ORDER BY transaction_id) AS booked
+  FROM (
+    SELECT * FROM delivered
+    WHERE source IN ('Main', 'Secondary') AND transaction_id IS NOT NULL
+    QUALIFY row_number() OVER (
+      PARTITION BY source, transaction_id
+      ORDER BY exported_at DESC NULLS LAST, amount DESC NULLS LAST, balance DESC NULLS LAST, txn_date DESC NULLS LAST
+    ) = 1
+  )
+)
+SELECT account, lag(id) OVER ids AS from_id, id AS to_id, txn_date,
+  balance - lag(balance) OVER ids AS balance_change,
+  booked - lag(booked) OVER ids AS booked_change,
+  balance_change - booked_change AS difference
+FROM newest
+WHERE balance IS NOT NULL
+WINDOW ids AS (PARTITION BY account ORDER BY id)
+QUALIFY difference <> 0
