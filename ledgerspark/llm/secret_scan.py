@@ -42,6 +42,11 @@ LAST_STEP = 400
 
 REPLACEMENT = "[secret]"
 
+#: Longer texts are searched in segments of at least so many characters. A segment ends with a
+#: character that no pattern takes, or with a single space between two words.
+SEGMENT_CHARS = 8192
+SEGMENT = r"""(?s).{%d}.*?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<=\w)\x20(?=\w))|.+""" % SEGMENT_CHARS
+
 
 def _spans(text: Column, matches: Column, pattern: str, kind: str, rank: int) -> Column:
     """Where each match stands: the lengths of the texts between the matches and of the matches themselves, summed up."""
@@ -59,6 +64,10 @@ def _spans(text: Column, matches: Column, pattern: str, kind: str, rank: int) ->
     return F.when(F.size(matches) > 0, found).otherwise(none)
 
 
+def _long_enough(spans: Column, pattern: str, group: int, least: int) -> Column:
+    return F.filter(spans, lambda s: F.length(F.regexp_extract(s["match"], pattern, group)) >= least)
+
+
 def _randomness(match: Column) -> Column:
     """The test results of a run of letters and digits: length band, order, and step of the p-value.
 
@@ -99,6 +108,57 @@ def _tests(plain: Column, alphabet: str, coincidence: float) -> Column:
     return F.struct(F.floor(F.log2(n)).cast("int").alias("band"), order.alias("order"), step.cast("int").alias("step"))
 
 
+def _segments(text: Column) -> Column:
+    """The text cut into (offset, text) where no secret can stand, so that the work on a text grows with its length alone."""
+    cut = F.when(F.length(text) > SEGMENT_CHARS, F.regexp_extract_all(text, F.lit(SEGMENT), F.lit(0))).otherwise(F.array(text))
+
+    def add(done: Column, part: Column) -> Column:
+        segment = F.struct(done["end"].alias("offset"), part.alias("text"))
+        return F.struct((done["end"] + F.length(part)).alias("end"), F.concat(done["segments"], F.array(segment)).alias("segments"))
+
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<offset:int,text:string>>").alias("segments"))
+    return F.aggregate(cut, start, add, lambda done: done["segments"])
+
+
+def _scan(rows: DataFrame, false_discoveries: float) -> DataFrame:
+    """``rows`` with ``parts`` in place of ``text``: the spans found in each of its segments, counted from the start of the segment."""
+    kinds = [*PATTERNS, CANDIDATE]
+    other = [F.struct(*(F.col(f"`{c}`") for c in rows.columns if c != "text")).alias("row")]
+
+    def match(segment: Column) -> Column:
+        matches = (F.regexp_extract_all(segment["text"], F.lit(pattern), F.lit(0)).alias(kind) for kind, pattern, _, _ in kinds)
+        return F.struct(segment["offset"].alias("offset"), segment["text"].alias("text"), *matches)
+
+    def locate(segment: Column) -> Column:
+        spans = {kind: _spans(segment["text"], segment[kind], pattern, kind, rank) for rank, (kind, pattern, _, _) in enumerate(kinds)}
+        certain = F.concat(*(_long_enough(spans[kind], pattern, group, least) for kind, pattern, group, least in PATTERNS))
+        return F.struct(segment["offset"].alias("offset"), F.array_sort(certain).alias("certain"), spans[CANDIDATE[0]].alias("candidates"))
+
+    def test(segment: Column) -> Column:
+        def apart(c: Column) -> Column:
+            return ~c["match"].rlike("^[0-9]+$") & ~F.exists(segment["certain"], lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
+
+        tested = F.transform(F.filter(segment["candidates"], apart), lambda c: F.struct(_place(c).alias("span"), _randomness(c["match"]).alias("tests")))
+        return F.struct(segment["offset"].alias("offset"), F.transform(segment["certain"], _place).alias("certain"), tested.alias("tested"))
+
+    parts = _segments(F.coalesce("text", F.lit("")))
+    for step in (match, locate, test):
+        parts = F.transform(parts, step)
+    tested = staged(rows.select(*other, parts.alias("parts")), "secret-spans")
+    tests = tested.select(F.explode("parts.tested").alias("tested")).select(F.explode("tested.tests").alias("t"))
+    limits = _step_limits(tests.select("t.*"), false_discoveries)
+
+    def is_random(c: Column) -> Column:
+        enough = [(c["tests"]["band"] == band) & (c["tests"]["step"] >= step) for band, step in limits.items()]
+        return (c["tests"]["order"] <= MOST_ORDER) & reduce(lambda a, b: a | b, enough, F.lit(False))
+
+    def decide(part: Column) -> Column:
+        random = F.transform(F.filter(part["tested"], is_random), lambda c: c["span"])
+        return F.struct(part["offset"].alias("offset"), F.array_sort(F.concat(part["certain"], random)).alias("found"))
+
+    return tested.select("row", F.transform("parts", decide).alias("parts"))
+
+
 def find_secrets(rows: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
     """``rows`` with ``found`` in place of ``text``: an array of (start, rank, end, kind), by start and rank.
 
@@ -111,32 +171,15 @@ def find_secrets(rows: DataFrame, false_discoveries: float = FALSE_DISCOVERIES)
     words among the reported runs stays below ``false_discoveries``. Only the
     counts per band and step of the p-value are gathered for that.
     """
-    kinds = [*PATTERNS, CANDIDATE]
-    text = F.coalesce("text", F.lit(""))
-    other = [F.struct(*(F.col(f"`{c}`") for c in rows.columns if c != "text")).alias("row")]
-    matched = rows.select(*other, text.alias("text"), *(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias(kind) for kind, pattern, _, _ in kinds))
-    spans = matched.select("row", *(_spans(F.col("text"), F.col(kind), pattern, kind, rank).alias(kind) for rank, (kind, pattern, _, _) in enumerate(kinds)))
-
-    def long_enough(kind: str, pattern: str, group: int, least: int) -> Column:
-        return F.filter(kind, lambda s: F.length(F.regexp_extract(s["match"], pattern, group)) >= least)
-
-    certain = F.array_sort(F.concat(*(long_enough(*p) for p in PATTERNS)))
-    split = spans.select("row", certain.alias("certain"), CANDIDATE[0])
-    apart = F.filter(CANDIDATE[0], lambda c: ~c["match"].rlike("^[0-9]+$") & ~F.exists("certain", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    tested = split.select(
-        "row",
-        F.transform("certain", _place).alias("certain"),
-        F.transform(apart, lambda c: F.struct(_place(c).alias("span"), _randomness(c["match"]).alias("tests"))).alias("tested"),
-    )
-    tested = staged(tested, "secret-spans")
-    limits = _step_limits(tested.select(F.explode("tested.tests").alias("t")).select("t.*"), false_discoveries)
 
-    def is_random(c: Column) -> Column:
-        enough = [(c["tests"]["band"] == band) & (c["tests"]["step"] >= step) for band, step in limits.items()]
-        return (c["tests"]["order"] <= MOST_ORDER) & reduce(lambda a, b: a | b, enough, F.lit(False))
+    def in_text(part: Column) -> Column:
+        def move(s: Column) -> Column:
+            start, end = s["start"] + part["offset"], s["end"] + part["offset"]
+            return F.struct(start.alias("start"), s["rank"].alias("rank"), end.alias("end"), s["kind"].alias("kind"))
+
+        return F.transform(part["found"], move)
 
-    found = F.array_sort(F.concat("certain", F.transform(F.filter("tested", is_random), lambda c: c["span"])))
-    return tested.select("row.*", found.alias("found"))
+    return _scan(rows, false_discoveries).select("row.*", F.flatten(F.transform("parts", in_text)).alias("found"))
 
 
 def _place(span: Column) -> Column:
@@ -169,18 +212,25 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with all their columns, each secret in their texts replaced and ``n_chars`` counted anew."""
-    found = find_secrets(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "text"))
-    text = F.col("document.text")
-
-    def cut(done: Column, span: Column) -> Column:
-        """Add the text up to the span and the replacement; a span that begins inside the last one only extends it."""
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        new = F.when(span["start"] >= done["end"], F.concat(done["text"], gap, F.lit(REPLACEMENT))).otherwise(done["text"])
-        return F.struct(F.greatest(done["end"], span["end"]).alias("end"), new.alias("text"))
-
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
-    clean = F.aggregate("found", start, cut, lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text))))
-    new = F.col("document").withField("text", clean)
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
+    scanned = _scan(docs.select(whole, "text"), FALSE_DISCOVERIES).select("row.document", "parts")
+
+    def clean(segment: Column, part: Column) -> Column:
+        text = segment["text"]
+
+        def cut(done: Column, span: Column) -> Column:
+            """Add the text up to the span and the replacement; a span that begins inside the last one only extends it."""
+            gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
+            new = F.when(span["start"] >= done["end"], F.concat(done["text"], gap, F.lit(REPLACEMENT))).otherwise(done["text"])
+            return F.struct(F.greatest(done["end"], span["end"]).alias("end"), new.alias("text"))
+
+        start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
+        return F.aggregate(part["found"], start, cut, lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text))))
+
+    has_secrets = F.exists("parts", lambda part: F.size(part["found"]) > 0)
+    redacted = F.when(has_secrets, F.array_join(F.zip_with(_segments(F.col("document.text")), "parts", clean), ""))
+    scanned = scanned.select("document", redacted.alias("redacted"))
+    new = F.col("document").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
-        new = new.withField("n_chars", F.length(clean).cast(docs.schema["n_chars"].dataType))
-    return found.select(F.when(F.size("found") > 0, new).otherwise(F.col("document")).alias("document")).select("document.*")
+        new = new.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))
+    return scanned.select(F.when(F.col("redacted").isNotNull(), new).otherwise(F.col("document")).alias("document")).select("document.*")
