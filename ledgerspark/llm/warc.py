@@ -70,8 +70,8 @@ def read_archive(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES,
     the ``payload_bytes`` and ``payload_digest`` up to its end; ``last`` marks the
     last chunk, whose digest is that of the payload. A record without payload
     has one empty chunk. Files are read line by line, so a task holds some lines and
-    one chunk at a time; only a payload without line breaks is held as a whole. With ``with_data`` false, ``data`` is null and only last chunks
-    are returned.
+    one chunk at a time; only a payload without line breaks is held as a whole.
+    With ``with_data`` false, ``data`` is null and only last chunks are returned.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").cast("binary").alias("line"))
 
