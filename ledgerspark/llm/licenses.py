@@ -9,19 +9,29 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.storage import read_table
 
-#: Identifiers of licence sentences and the words by which a normalised sentence is known; the first match counts.
+
+def _granted(name: str) -> str:
+    """A licence name that stands first or later among those under which a sentence puts a work."""
+    grant = r"(?:(?:released|licensed|distributed|available|licenses this file to you) under|subject to|under a) "
+    return rf"(?:\b(?:under|of|or|and|either|both)|[,;:]) (?:the terms of )?(?:the |an? )?{name}(?<={grant}.{{0,400}})"
+
+
+_CC = "(?:cc by{}|creative commons attribution{}) 4\\.0"
+
+#: Identifiers of licence sentences and the words by which they are known in a normalised sentence, in any case of letters.
+#: A sentence has every identifier whose words it has. Words that may go on after the end of others stand before them.
 SENTENCES = {
     "spdx-id": r"spdx-license-identifier: *[a-z0-9.+-]+",
-    "apache-2": r"licensed under the apache license,? version 2\.0",
+    "apache-2": _granted(r"apache license,? (?:version |v\.? ?)?2\.0"),
     "apache-terms": r"you may not use this file except in compliance with the license",
-    "mit-release": r"(released|licensed|distributed) under the (terms of the )?mit license",
+    "mit-release": _granted("mit license"),
     "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included",
-    "isc-grant": r"permission to use, copy, modify,? and(/or)? distribute this software for any purpose",
+    "isc-grant": r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose",
     "bsd-grant": r"redistribution and use in source and binary forms",
     "bsd-source": r"redistributions of source code must retain",
     "bsd-binary": r"redistributions in binary form must reproduce",
-    "bsd-names": r"neither the name of .* may be used to endorse",
+    "bsd-names": r"may (?:not )?be used to endorse",
     "agpl-3": r"gnu affero general public license,? version 3",
     "lgpl-3": r"gnu lesser general public license,? version 3",
     "lgpl-2.1": r"gnu lesser general public license,? version 2\.1",
@@ -30,12 +40,12 @@ SENTENCES = {
     "gpl-free": r"is free software[:;,]? you can redistribute it and/or modify it under the terms of the gnu general public license",
     "gpl-either-3": r"either version 3 of the license",
     "gpl-either-2": r"either version 2 of the license",
-    "mpl-2": r"subject to the terms of the mozilla public license,? v(ersion|\.) ?2\.0",
-    "cc-by-nc-sa-4": r"(licensed under|under a) (a )?(cc by-nc-sa|creative commons attribution-noncommercial-sharealike) 4\.0",
-    "cc-by-nc-nd-4": r"(licensed under|under a) (a )?(cc by-nc-nd|creative commons attribution-noncommercial-noderivatives) 4\.0",
-    "cc-by-nc-4": r"(licensed under|under a) (a )?(cc by-nc|creative commons attribution-noncommercial) 4\.0",
-    "cc-by-sa-4": r"(licensed under|under a) (a )?(cc by-sa|creative commons attribution-sharealike) 4\.0",
-    "cc-by-4": r"(licensed under|under a) (a )?(cc by|creative commons attribution) 4\.0",
+    "mpl-2": _granted(r"mozilla public license,? (?:version |v\.? ?)?2\.0"),
+    "cc-by-nc-sa-4": _granted(_CC.format("-nc-sa", "-noncommercial-sharealike")),
+    "cc-by-nc-nd-4": _granted(_CC.format("-nc-nd", "-noncommercial-noderivatives")),
+    "cc-by-nc-4": _granted(_CC.format("-nc", "-noncommercial")),
+    "cc-by-sa-4": _granted(_CC.format("-sa", "-sharealike")),
+    "cc-by-4": _granted(_CC.format("", "")),
     "unlicense": r"this is free and unencumbered software released into the public domain",
 }
 
@@ -66,14 +76,16 @@ RULES = [
 ]
 
 #: Every licence sentence has one of these words, so only such sentences are looked at closely.
-_HINT = r"(?i)licen[sc]|permission|redistribut|endorse|unencumbered"
+_HINT = r"(?i)licen[sc]|permission|redistribut|endorse|unencumbered|creative commons|cc by"
 #: A sentence ends with a mark and white space, or with an empty line.
 _SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n"
 
 
-def _sentence_id(sentence: Column) -> Column:
-    plain = F.translate(F.lower(F.regexp_replace(sentence, r"[\s#*/]*\s[\s#*/]*", " ")), "“”‘’", "\"\"''")
-    return reduce(lambda rest, item: F.when(plain.rlike(item[1]), item[0]).otherwise(rest), reversed(SENTENCES.items()), F.lit(None).cast("string"))
+def _sentence_ids(sentence: Column) -> Column:
+    """All identifiers of a sentence, in the order in which their words end."""
+    plain = F.translate(F.regexp_replace(sentence, r"(?<![\s#*/])[#*/]*+\s[\s#*/]*+", " "), "“”‘’\x01\x02", "\"\"''")
+    marked = reduce(lambda text, item: F.regexp_replace(text, f"(?i){item[1]}", f"$0\x01{item[0]}\x02"), SENTENCES.items(), plain)
+    return F.regexp_extract_all(marked, F.lit("\x01([^\x02]*)\x02"), F.lit(1))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -86,7 +98,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """
     parts = F.when(F.col("text").rlike(_HINT), F.filter(F.split("text", _SENTENCE_END), lambda s: s.rlike(_HINT)))
     known = docs.select("doc_id", F.coalesce(parts, F.array().cast("array<string>")).alias("parts"))
-    known = known.select("doc_id", F.filter(F.transform("parts", _sentence_id), lambda name: name.isNotNull()).alias("sentences"))
+    known = known.select("doc_id", F.flatten(F.transform("parts", _sentence_ids)).alias("sentences"))
     rules = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{s}>" for s in sentences)).alias("sequence")) for name, sentences in RULES))
 
     def apply(done: Column, rule: Column) -> Column:
