@@ -16,12 +16,13 @@ def _granted(name: str) -> str:
     return rf"(?:\b(?:under|of|or|and|either|both)|[,;:]) (?:the terms of )?(?:the |an? )?{name}(?<={grant}.{{0,400}})"
 
 
+_GPL_VERSION = r",?(?: as published by the free software foundation[,;:]?)? (?:version |v\.? ?)"
+_FREE = r"is free software[:;,]? you can redistribute it and/or modify it under the terms of the gnu "
 _CC = "(?:cc by{}|creative commons attribution{}) 4\\.0"
 
 #: Identifiers of licence sentences and the words by which they are known in a normalised sentence, in any case of letters.
 #: A sentence has every identifier whose words it has. Words that may go on after the end of others stand before them.
 SENTENCES = {
-    "spdx-id": r"spdx-license-identifier: *[a-z0-9.+-]+",
     "apache-2": _granted(r"apache license,? (?:version |v\.? ?)?2\.0"),
     "apache-terms": r"you may not use this file except in compliance with the license",
     "mit-release": _granted("mit license"),
@@ -32,13 +33,16 @@ SENTENCES = {
     "bsd-source": r"redistributions of source code must retain",
     "bsd-binary": r"redistributions in binary form must reproduce",
     "bsd-names": r"may (?:not )?be used to endorse",
-    "agpl-3": r"gnu affero general public license,? version 3",
-    "lgpl-3": r"gnu lesser general public license,? version 3",
-    "lgpl-2.1": r"gnu lesser general public license,? version 2\.1",
-    "gpl-3": r"gnu general public license,? version 3",
-    "gpl-2": r"gnu general public license,? version 2",
-    "gpl-free": r"is free software[:;,]? you can redistribute it and/or modify it under the terms of the gnu general public license",
+    "agpl-3": rf"gnu affero general public license{_GPL_VERSION}3",
+    "lgpl-3": rf"gnu lesser general public license{_GPL_VERSION}3",
+    "lgpl-2.1": rf"gnu lesser general public license{_GPL_VERSION}2\.1",
+    "gpl-3": rf"gnu general public license{_GPL_VERSION}3",
+    "gpl-2": rf"gnu general public license{_GPL_VERSION}2",
+    "agpl-free": _FREE + "affero general public license",
+    "lgpl-free": _FREE + "lesser general public license",
+    "gpl-free": _FREE + "general public license",
     "gpl-either-3": r"either version 3 of the license",
+    "gpl-either-2.1": r"either version 2\.1 of the license",
     "gpl-either-2": r"either version 2 of the license",
     "mpl-2": _granted(r"mozilla public license,? (?:version |v\.? ?)?2\.0"),
     "cc-by-nc-sa-4": _granted(_CC.format("-nc-sa", "-noncommercial-sharealike")),
@@ -58,6 +62,9 @@ RULES = [
     ("ISC", ["isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("AGPL-3.0-or-later", ["agpl-free", "gpl-either-3"]),
+    ("LGPL-3.0-or-later", ["lgpl-free", "gpl-either-3"]),
+    ("LGPL-2.1-or-later", ["lgpl-free", "gpl-either-2.1"]),
     ("AGPL-3.0", ["agpl-3"]),
     ("LGPL-3.0", ["lgpl-3"]),
     ("LGPL-2.1", ["lgpl-2.1"]),
@@ -72,19 +79,23 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("Unlicense", ["unlicense"]),
-    ("SPDX identifier", ["spdx-id"]),
 ]
 
+#: An SPDX line names a licence or several, some with an exception: "(MIT OR Apache-2.0) AND BSD-2-Clause".
+_SPDX_ID = r"\(*[a-z0-9](?:[a-z0-9.:+-]*[a-z0-9+])?\)*"
+_SPDX = rf"spdx-license-identifier: *({_SPDX_ID}(?: (?-i:AND|OR|WITH) {_SPDX_ID})*+)"
+
 #: Every licence sentence has one of these words, so only such sentences are looked at closely.
 _HINT = r"(?i)licen[sc]|permission|redistribut|endorse|unencumbered|creative commons|cc by"
-#: A sentence ends with a mark and white space, or with an empty line.
-_SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n"
+#: A sentence ends with a mark and white space, but not after an abbreviation, or with an empty line. Colons and semicolons stand within notices.
+_SENTENCE_END = r"(?<=[.!?])(?<!\b(?i:v|ver|inc|ltd|corp|co)\.)\s+|\n\s*\n"
 
 
 def _sentence_ids(sentence: Column) -> Column:
     """All identifiers of a sentence, in the order in which their words end."""
     plain = F.translate(F.regexp_replace(sentence, r"(?<![\s#*/])[#*/]*+\s[\s#*/]*+", " "), "“”‘’\x01\x02", "\"\"''")
     marked = reduce(lambda text, item: F.regexp_replace(text, f"(?i){item[1]}", f"$0\x01{item[0]}\x02"), SENTENCES.items(), plain)
+    marked = F.regexp_replace(marked, f"(?i){_SPDX}", "$0\x01spdx-id: $1\x02")
     return F.regexp_extract_all(marked, F.lit("\x01([^\x02]*)\x02"), F.lit(1))
 
 
@@ -93,8 +104,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     A licence is listed once for each time it is found, in the order of RULES. Its
     sentences have to follow each other, with only unknown sentences between
-    them. Sentences of no complete licence stay in ``sentences`` alone. Null and
-    empty texts have neither.
+    them. Those that SPDX lines name come last, as they are written there.
+    Sentences of no complete licence stay in ``sentences`` alone. Null and empty
+    texts have neither.
     """
     parts = F.when(F.col("text").rlike(_HINT), F.filter(F.split("text", _SENTENCE_END), lambda s: s.rlike(_HINT)))
     known = docs.select("doc_id", F.coalesce(parts, F.array().cast("array<string>")).alias("parts"))
@@ -108,7 +120,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     sequence = F.array_join(F.transform("sentences", lambda name: F.concat(F.lit("<"), name, F.lit(">"))), "")
     start = F.struct(sequence.alias("left"), F.array().cast("array<string>").alias("found"))
-    licenses = F.when(F.size("sentences") > 0, F.aggregate(rules, start, apply, lambda done: done["found"])).otherwise(F.array().cast("array<string>"))
+    named = F.transform(F.filter("sentences", lambda name: name.startswith("spdx-id: ")), lambda name: F.split(F.regexp_replace(name, "^spdx-id: |[()]", ""), " (?:AND|OR) "))
+    found = F.concat(F.aggregate(rules, start, apply, lambda done: done["found"]), F.flatten(named))
+    licenses = F.when(F.size("sentences") > 0, found).otherwise(F.array().cast("array<string>"))
     return known.select("doc_id", "sentences", licenses.alias("licenses"))
 
 
