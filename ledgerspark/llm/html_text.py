@@ -6,6 +6,7 @@ import math
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +20,33 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
 #: Elements that end when another one of the named elements starts in the same parent.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
-#: Elements, roles, and beginnings of class names and ids that aren't part of an article.
-_OTHER_TAGS = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select", "textarea", "iframe", "object", "svg", "dialog"}
+#: Elements without text to read: a form's fields and their captions, but not the form, which may hold the whole page.
+_NO_TEXT = {"head", "script", "style", "noscript", "template", "button", "label", "select", "textarea", "iframe", "object", "svg"}
+#: Elements, roles, and beginnings of class names and ids that aren't part of an article, unless they turn out to hold it.
+_OTHER_TAGS = {"nav", "footer", "aside", "dialog"}
 _OTHER_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"}
 _OTHER_NAMES = re.compile(
     r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice"
     r"|pagination|popup|promo|related|share|sidebar|social|sponsor\w*|subscribe|toolbar)(?![^\s_-])",
     re.IGNORECASE,
 )
+#: Those of them that can have more text than the article beside them.
+_LONG_NAMES = re.compile(r"(?:^|\s)(?:comments?|consent|cookies?|disqus|modal|newsletter|popup|subscribe)(?![^\s_-])", re.IGNORECASE)
 _ARTICLE_TAGS = {"html", "body", "main", "article"}
 
 
 class _Page(HTMLParser):
-    """The elements of a page in order, without those that belong to no article.
+    """The elements of a page in order, without those that have no text to read.
 
-    For each element: its parent, tag, characters and elements within, and how
-    many of these stand in links. ``texts`` holds the element, number of the
-    block, and text of each stretch of text.
+    For each element: its parent, its tag, whether it stands in a link, and whether
+    its name (1, or 2 if such elements can be long) or its tag or role (3) says
+    that it belongs to no article. ``texts`` holds the element, number of the block, and text of
+    each stretch of text.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parent, self.tag, self.linked = [-1], ["body"], [False]
+        self.parent, self.tag, self.linked, self.other = [-1], ["body"], [False], [0]
         self.open, self.skipped, self.block = [0], [], 0
         self.texts: list[tuple[int, int, str]] = []
         self.feed(html)
@@ -61,9 +67,10 @@ class _Page(HTMLParser):
             self.texts.append((self.open[-1], self.block, " "))
         if tag in _VOID or tag in ("html", "body"):
             return
-        if self._is_other(tag, attrs):
+        if tag in _NO_TEXT:
             self.skipped.append(tag)
             return
+        self.other.append(self._is_other(tag, attrs))
         self.parent.append(self.open[-1])
         self.tag.append(tag)
         self.linked.append(tag == "a" or self.linked[self.open[-1]])
@@ -79,6 +86,8 @@ class _Page(HTMLParser):
             elif any(self.tag[i] == tag for i in self.open) and tag in _ARTICLE_TAGS:
                 self.skipped.clear()
                 self._end(tag)
+        elif tag in ("html", "body"):
+            self.open = list(takewhile(lambda i: not self.other[i], self.open))
         else:
             self._end(tag)
 
@@ -87,30 +96,75 @@ class _Page(HTMLParser):
             self.texts.append((self.open[-1], self.block, data))
 
     def _end(self, tag: str, within: set[str] | None = None) -> None:
-        """Close the innermost open element of this tag; an inline one only within its block."""
+        """Close the innermost open element of this tag; an inline one only within its block, and none around a menu or the like from inside."""
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.tag[self.open[depth]]
             if name == tag:
                 del self.open[depth:]
                 return
+            if self.other[self.open[depth]] and tag not in _ARTICLE_TAGS:
+                return
             if (within and name in within) or (tag in _INLINE and name not in _INLINE) or (tag == "p" and name in _ARTICLE_TAGS):
                 return
 
-    def _is_other(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in _OTHER_TAGS:
-            return True
-        if tag == "header":
-            return not any(self.tag[i] in ("article", "main") for i in self.open)
+    def _is_other(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         if tag in _ARTICLE_TAGS:
-            return False
-        return any(value and (name in ("class", "id") and _OTHER_NAMES.search(value) or name == "role" and value.lower() in _OTHER_ROLES) for name, value in attrs)
+            return 0
+        if tag in _OTHER_TAGS or tag == "header" and not any(self.tag[i] in ("article", "main") for i in self.open):
+            return 3
+        if any(value and name == "role" and value.lower() in _OTHER_ROLES for name, value in attrs):
+            return 3
+        names = [value for name, value in attrs if value and name in ("class", "id")] if tag != "header" else []
+        return 2 if any(map(_LONG_NAMES.search, names)) else int(any(map(_OTHER_NAMES.search, names)))
+
+    def left_out(self) -> list[bool]:
+        """For each element, whether it stands in a menu or the like that doesn't hold the article.
+
+        One holds the article if it has the page's only main element or else its only
+        article element. One known by its name also does if it has most of the text
+        outside links and no article stands beside it; comments, notices and the like
+        only if there is no other text.
+        """
+        n = len(self.tag)
+        plain, inner = [0] * n, [0] * n
+        for element, _, text in self.texts:
+            if not self.linked[element]:
+                plain[element] += len(text.strip())
+        for i in range(n - 1, 0, -1):
+            plain[self.parent[i]] += plain[i]
+        for i in range(1, n):
+            inner[i] = i if self.other[i] else inner[self.parent[i]]
+        articles = [i for i in range(n) if plain[i] and self.tag[i] in ("article", "main")]
+        marked = [i for i in articles if self.tag[i] == "main"] or articles
+        marked = set(self.around(marked[0])) if len(marked) == 1 else set()
+        large = set()
+        for i in range(1, n):
+            if self.other[i] in (1, 2) and plain[i] * 2 > plain[0]:
+                around = set(self.around(i))
+                if not any(a not in around and inner[a] in around and inner[a] != i for a in articles):
+                    large.add(i)
+        for kept in (marked | {i for i in large if self.other[i] == 1}, marked | large):
+            out = [False] * n
+            for i in range(1, n):
+                out[i] = out[self.parent[i]] or (self.other[i] > 0 and i not in kept)
+            if any(text.strip() and not out[element] for element, _, text in self.texts):
+                break
+        return out
+
+    def around(self, i: int) -> list[int]:
+        """The element and those around it."""
+        path = [i]
+        while path[-1]:
+            path.append(self.parent[path[-1]])
+        return path
 
 
 def main_text(html: str) -> str:
     """The text of the article on a page: its blocks in order, one per line, with single spaces.
 
-    Menus, page headers, footers, sidebars, notices, adverts, forms, scripts and
-    comments are left out by tag, role, class name or id. Among the rest, the
+    Menus, page headers, footers, sidebars, notices, adverts, fields of forms, scripts
+    and comments are left out by tag, role, class name or id, but not those that hold
+    the article, as the frame of a whole page can be named for its menu. Among the rest, the
     composite text density of each element relates its characters to its tags and
     lowers that for text in links. The element with the largest sum of its
     children's densities is the article, together with those beside it or beside
@@ -119,9 +173,11 @@ def main_text(html: str) -> str:
     """
     page = _Page(html)
     n = len(page.tag)
-    chars, link_chars, tags, link_tags = [0] * n, [0] * n, [1] * n, [int(linked) for linked in page.linked]
+    out = page.left_out()
+    texts = [item for item in page.texts if not out[item[0]]]
+    chars, link_chars, tags, link_tags = [0] * n, [0] * n, [int(not o) for o in out], [int(linked and not o) for linked, o in zip(page.linked, out)]
     sums = [0.0] * n
-    for element, _, text in page.texts:
+    for element, _, text in texts:
         size = len(text.strip())
         chars[element] += size
         if page.linked[element]:
@@ -149,9 +205,7 @@ def main_text(html: str) -> str:
         if page.tag[i] not in _INLINE:
             sums[page.parent[i]] += densities[i]
     best = max(range(n), key=lambda i: (sums[i], -i))
-    path = [best]
-    while path[-1]:
-        path.append(page.parent[path[-1]])
+    path = page.around(best)
     least = min(densities[i] for i in path)
     marked = [i for i in path if page.tag[i] in ("article", "main")]
     article = marked[-1] if marked else best
@@ -161,7 +215,7 @@ def main_text(html: str) -> str:
         parent = page.parent[i]
         inside[i] = inside[i] or inside[parent] or (parent in above and i not in above and densities[i] >= least > 0)
     blocks: dict[int, list[str]] = {}
-    for element, block, text in page.texts:
+    for element, block, text in texts:
         if inside[element]:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())

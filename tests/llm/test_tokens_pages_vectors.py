@@ -71,6 +71,25 @@ def test_main_text(spark):
     assert {r.page_id: (r.url, r.text, r.n_chars) for r in extract_text(pages).collect()} == {1: ("u", "", 0), 2: (None, want, len(want))}
 
 
+def test_main_text_in_frames_named_for_other_parts():
+    text = "<h1>A title</h1><p>The first paragraph of a page, with some text.</p><p>The second one, which is about as long.</p>"
+    want = "A title\nThe first paragraph of a page, with some text.\nThe second one, which is about as long."
+    menu = '<div class="menu"><a href="/">Home</a> <a href="/a">About us</a></div>'
+    comments = f'<div id="comments" class="comments-area">{"<article><p>A reader writes a long comment here, with many words.</p></article>" * 9}</div>'
+    fields = '<input name="q"><label for="t">Topic</label><select id="t"><option>All</select><textarea>Ask</textarea><button>Search</button>'
+    pages = [
+        f'<form id="aspnetForm" method="post">{menu}<div>{text}</div>{fields}</form>',
+        f'<div class="sidebar-right">{menu}<div>{text}</div></div>',
+        f'<div id="page" class="nav-fixed">{menu}<article>{text}</article>{comments}</div>',
+        f"<aside>{menu}<main>{text}</main></aside>",
+        f"<article>{text}</article>{comments}",
+        f'<div class="cookies-accepted">{text}</div>',
+        f'<article>{text}</article><div class="social-wall">{"Words that somebody else posted. " * 30}</div>',
+    ]
+    for page in pages:
+        assert main_text(f"<html><head><title>No</title></head><body>{page}<footer>Foot</footer></body></html>") == want, page
+
+
 def test_nearest_vectors(spark):
     rnd = np.random.default_rng(5)
     points = rnd.normal(size=(1500, 24)) * rnd.choice([1.0, 1.2, 6.0], (1500, 1))
