@@ -55,6 +55,19 @@ def test_csv_records():
             parse_records(damaged, 2)
 
 
+def test_delivered_files_are_parsed_in_several_tasks(spark):
+    """The files are made up for this test; one is longer than a batch."""
+    content = "h" + ",h" * 6 + "\n"
+    sizes = [25_000, 1, 0, 3, 5, 8, 13, 21]
+    rows = [(f"card-{i}.csv", "card", dt.datetime(2024, 1, 1), content + "".join(f"{k},a,b,c,d,1,2\n" for k in range(n))) for i, n in enumerate(sizes)]
+    exports = spark.createDataFrame(rows, "export_file string, feed string, exported_at timestamp, content string").coalesce(1)
+    feeds, rejected = read_deliveries(exports)
+    tasks = feeds["card_raw"].withColumn("task", F.spark_partition_id())
+    found = tasks.groupBy("export_file", "task").agg(F.count_distinct("date").alias("n")).collect()
+    assert {r.export_file: r.n for r in found} == {f"card-{i}.csv": n for i, n in enumerate(sizes) if n}
+    assert len({r.task for r in found}) > 1 and rejected.count() == 0
+
+
 def test_refresh_from_csv(spark, data_root, tmp_path):
     """The fact has a row for each record of the payment files that aren't damaged."""
     feeds_dir = f"{data_root}/odd"
