@@ -38,6 +38,18 @@ def test_ingest_runs_lose_no_row(spark, data_root, tmp_path, inside_a_file):
     assert refresh.ingested_quarantine(spark, state).count() == rejected.count()
 
 
+def test_ingest_takes_rows_without_a_delivery_time(spark, data_root, tmp_path):
+    """Single rows and whole files lack the time."""
+    raw = read_feed(spark, f"{data_root}/odd", "card_raw")
+    gone = F.crc32("export_file") % 3 == 0
+    lacking = raw.withColumn("exported_at", F.when(~(gone | (F.crc32(F.coalesce("transaction_id", F.lit(""))) % 5 == 0)), F.col("exported_at")))
+    lacking.write.parquet(str(tmp_path / "card_raw.parquet"))
+    state = str(tmp_path / "state")
+    refresh.ingest_new_exports(spark, str(tmp_path), state, feeds=["card_raw"])
+    assert lacking.where("exported_at IS NULL").count() > 0
+    assert refresh.ingested_table(spark, state, "card_raw").count() == raw.count()
+
+
 def test_refresh_stores_the_rows_of_each_query(spark, data_root, tmp_path):
     feeds_dir = f"{data_root}/odd"
     refresh.full_refresh(spark, feeds_dir, output_dir=str(tmp_path))
