@@ -80,7 +80,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     axes. All vectors in these are compared in double precision. Vectors whose
     lengths differ much are hashed apart, since the inner product depends on
     length. Of equal vectors only those that can be among the neighbours are
-    hashed. Large buckets are compared in pairs of blocks.
+    hashed. Large buckets are compared in pairs of blocks. A query that finds fewer
+    than ``neighbours`` in its buckets, though there are more, is compared with all
+    vectors.
     """
     points = _valid(vectors)
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
@@ -91,6 +93,22 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     held = staged(_in_buckets(points, tables, 1), "buckets")
     looking = staged(_in_buckets(asked, tables, probes), "probes")
 
+    ranked = staged(_compared(held, looking, neighbours), "neighbours")
+    # Vectors of one length make one bucket for the queries that found too few.
+    whole = ["vec_id", "vector", F.lit(0).alias("band"), F.size("vector").cast("bigint").alias("bucket")]
+    everything = points.select(*whole)
+    enough = everything.groupBy("bucket").agg(F.least(F.count("*"), F.lit(neighbours)).alias("enough"))
+    counts = ranked.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("found"))
+    short = _valid(queries).select(*whole).join(F.broadcast(enough), "bucket").join(counts, "vec_id", "left").where("coalesce(found, 0) < enough")
+    short = staged(short.select("vec_id", "vector", "band", "bucket"), "short")
+    if short.isEmpty():
+        return ranked
+    again = _compared(everything, short, neighbours)
+    return ranked.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").select(again.columns).union(again)
+
+
+def _compared(held: DataFrame, looking: DataFrame, neighbours: int) -> DataFrame:
+    """The best vectors of ``held`` for each query of ``looking``, among those in the same buckets."""
     sizes = held.groupBy("band", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("point_blocks"))
     asking = looking.groupBy("band", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("query_blocks"))
     sizes = F.broadcast(sizes.join(asking, ["band", "bucket"]))  # one row for each table and signed axis
@@ -115,7 +133,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
         return pa.table({"query_id": query_ids[row], "vec_id": ids[column], "score": scores[row, column]})
 
     cells = dealt(held, "point_blocks", "query_blocks", False).union(dealt(looking, "query_blocks", "point_blocks", True))
-    vec_id = vectors.schema["vec_id"].dataType.simpleString()
+    vec_id = held.schema["vec_id"].dataType.simpleString()
     found = cells.groupBy("cell").applyInArrow(search, f"query_id {vec_id}, vec_id {vec_id}, score double")
     # A pair found in several buckets has equal scores and so takes one place.
     place = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

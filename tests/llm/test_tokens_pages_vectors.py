@@ -111,6 +111,23 @@ def test_nearest_vectors(spark):
     assert nearest_vectors.nearest_vectors(frame.where("vec_id >= 5000"), frame).count() == 0
 
 
+def test_nearest_vectors_of_few_or_far_vectors(spark):
+    """Small tables give all candidates, and a vector far from all others has as many neighbours as any."""
+    rnd = np.random.default_rng(3)
+    few = rnd.normal(size=(15, 64))
+    crowd = np.vstack([rnd.normal(size=(1, 64)) + 0.01 * rnd.normal(size=(300, 64)), rnd.normal(size=(5, 64))])
+    for points in (few, crowd):
+        frame = spark.createDataFrame([(i, [float(np.float32(x)) for x in v]) for i, v in enumerate(points)], "vec_id bigint, embedding array<float>")
+        exact = np.array([r.embedding for r in frame.orderBy("vec_id").collect()])
+        found = nearest_vectors.nearest_vectors(frame, frame.where("vec_id < 10 OR vec_id >= 300")).toPandas()
+        for i in {*range(10), *range(300, len(points))}:
+            own = found[found.query_id == i].sort_values("rank")
+            others = np.delete(np.arange(len(points)), i)
+            assert list(own["rank"]) == list(range(1, min(20, len(others)) + 1))
+            if len(points) < 20:
+                assert list(own.vec_id) == sorted(others, key=lambda j: -exact[i] @ exact[j])
+
+
 def test_document_tokens(spark, data_root):
     """The digests of real documents are those of another library's ids and of the texts themselves."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
