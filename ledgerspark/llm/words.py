@@ -2,14 +2,14 @@
 
 Texts are handled as UTF-8 bytes. A word is a maximal run of bytes other than
 space, tab, line feed, vertical tab, form feed and carriage return; a hash of 64
-bits stands for its spelling. All functions take whole texts of any length.
+bits stands for its spelling: its own bytes, spread, if there are at most 8, else a
+BLAKE2 digest, so texts can't be written to collide. All functions take whole texts of any length.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,12 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _CODES = np.arange(256)
 IS_SPACE = (_CODES == 32) | ((_CODES >= 9) & (_CODES <= 13))
 STARTS_CHARACTER = (_CODES & 0xC0) != 0x80
+# Per length of up to 8 bytes: the bytes that belong to a word, and a mark behind them that UTF-8 never holds.
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+_END_MARK = np.array([0xFF << (8 * n) if n < 8 else 0 for n in range(9)], np.uint64)
 _LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES).astype(np.uint8)
 
 
@@ -33,16 +35,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    def series(base: int) -> np.ndarray:
-        steps = np.full(2 * SLICE_BYTES, base, np.uint64)
-        steps[0] = 1
-        return np.multiply.accumulate(steps)
-
-    return series(_MULTIPLIER), series(pow(_MULTIPLIER, -1, 2**64))
-
-
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """The rows of a batch in slices of about SLICE_BYTES of text, at least one row each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
@@ -73,10 +65,10 @@ class Texts:
         """How many bytes of each text are flagged."""
         return count_between(flags, self.starts[:-1], self.starts[1:])
 
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of every word, in order."""
+    def words(self, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of every word, in order; ``between`` flags the byte values that stand between words."""
         inside = np.zeros(len(self.data) + 2, bool)
-        inside[1:-1] = ~IS_SPACE[self.data]
+        inside[1:-1] = ~between[self.data]
         begins, ends = inside[1:] & ~inside[:-1], ~inside[1:] & inside[:-1]
         edges = self.starts[inside[self.starts + 1] & inside[self.starts]]  # a text starts right after the last word of another
         begins[edges] = ends[edges] = True
@@ -95,22 +87,17 @@ class Texts:
 
     def hashes(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each span; equal bytes have equal hashes in any text and process."""
-        values, powers = np.zeros(len(begins), np.uint64), _powers()
-        long = ends - begins > SLICE_BYTES
-        for i in np.flatnonzero(long):
-            values[i] = int.from_bytes(hashlib.blake2b(self.data[begins[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
-        short = np.flatnonzero(~long)
-        short_begins, i = begins[short], 0
-        while i < len(short):
-            base = short_begins[i]
-            j = max(i + 1, int(np.searchsorted(short_begins, base + SLICE_BYTES)))
-            some = short[i:j]
-            until = ends[some[-1]] - base
-            sums = np.zeros(until + 1, np.uint64)
-            np.cumsum(_BYTE_VALUES[self.data[base : base + until]] * powers[0][:until], out=sums[1:])
-            values[some] = (sums[ends[some] - base] - sums[begins[some] - base]) * powers[1][begins[some] - base]
-            i = j
-        return mix(values)
+        lengths = ends - begins
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eight_bytes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+        kept = np.minimum(lengths, 8)
+        values = mix(eight_bytes[begins] & _FIRST_BYTES[kept] | _END_MARK[kept])
+        long = np.flatnonzero(lengths > 8)
+        if len(long):
+            data = self.data.tobytes()
+            digests = b"".join(hashlib.blake2b(data[i:j], digest_size=8).digest() for i, j in zip(begins[long].tolist(), ends[long].tolist()))
+            values[long] = np.frombuffer(digests, "<u8")
+        return values
 
 
 def count_between(flags: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
