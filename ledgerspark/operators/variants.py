@@ -45,6 +45,11 @@ def description_key(label: Column) -> Column:
     return _description_key_udf()(label)
 
 
+def payee_name(description: Column) -> Column:
+    """Who a payment went to: the description's key without a reference after `` #`` or `` // `` and outer spaces."""
+    return F.trim(description_key(F.split(description, " #| // ", 2)[0]))
+
+
 def label_variants(df: DataFrame, column: str, key: Column, key_name: str) -> DataFrame:
     """(key_name, column, rows, variants, canonical) for every distinct label of ``column``.
 

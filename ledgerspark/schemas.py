@@ -43,6 +43,8 @@ FEEDS = {
     "payroll_raw": (PAYROLL_TEXT_COLUMNS, "pay_date", ["amount"], "employee_id"),
     "payroll_detail_raw": (PAYROLL_DETAIL_TEXT_COLUMNS, "pay_date", PAY_COMPONENTS, "employee_id"),
 }
+# Ledger exports of further accounts of the business, which the fact leaves out.
+OTHER_ACCOUNT_FEEDS = ["bank_savings_raw", "card_second_raw"]
 PAYMENT_FEEDS = ["bank_main_raw", "bank_secondary_raw", "card_raw", "payroll_raw"]
 
 
@@ -53,7 +55,7 @@ def text_schema(columns: list[str]) -> T.StructType:
 
 def landed_schema(feed: str) -> T.StructType:
     """Schema of a landed feed table: the export's text columns plus delivery columns."""
-    columns = FEEDS[feed][0]
+    columns = LEDGER_TEXT_COLUMNS if feed in OTHER_ACCOUNT_FEEDS else FEEDS[feed][0]
     return T.StructType(
         text_schema(columns).fields
         + [

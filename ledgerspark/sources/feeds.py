@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.schemas import FEEDS, PAYMENT_FEEDS, landed_schema
+from ledgerspark.schemas import FEEDS, OTHER_ACCOUNT_FEEDS, PAYMENT_FEEDS, landed_schema
 
 
 def feed_path(feeds_dir: str, feed: str) -> str:
@@ -19,8 +19,8 @@ def feed_path(feeds_dir: str, feed: str) -> str:
 
 def read_feed(spark: SparkSession, feeds_dir: str, feed: str) -> DataFrame:
     """One landed feed with its all-text schema and delivery columns."""
-    if feed not in FEEDS:
-        raise ValueError(f"unknown feed {feed!r}; expected one of {sorted(FEEDS)}")
+    if feed not in FEEDS and feed not in OTHER_ACCOUNT_FEEDS:
+        raise ValueError(f"unknown feed {feed!r}; expected one of {sorted([*FEEDS, *OTHER_ACCOUNT_FEEDS])}")
     return spark.read.schema(landed_schema(feed)).parquet(feed_path(feeds_dir, feed))
 
 
