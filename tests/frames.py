@@ -34,11 +34,14 @@ def normalize(rows) -> list[tuple]:
     return sorted((tuple(_cell(v) for v in r) for r in rows), key=_key)
 
 
-def duckdb_rows(feeds_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(feeds_dir: str, sql: str, fact: str | None = None) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of a statement over the raw feeds and, if given, the Parquet folder ``fact``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for feed in FEEDS:
         con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{feed_path(feeds_dir, feed)}')")
+    if fact:
+        con.execute(f"CREATE VIEW fact AS SELECT * FROM read_parquet('{fact}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()

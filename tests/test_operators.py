@@ -173,8 +173,8 @@ def test_approx_headcount_within_bound(spark, data_root, folder):
     _, exact_rows = duckdb_rows(
         feeds_dir,
         with_model(
-            "SELECT m.month_start, COALESCE(h.headcount, 0) FROM months m "
-            'LEFT JOIN payroll_headcount h ON h."month" = m.month_start'
+            "SELECT month_start, count(DISTINCT employee_id) FROM months "
+            "LEFT JOIN payroll ON date_trunc('month', pay_date) = month_start GROUP BY month_start"
         ),
     )
     exact = dict(exact_rows)
