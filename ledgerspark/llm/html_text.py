@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +22,22 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 
 #: Elements without text to read: a form's fields and their captions, but not the form, which may hold the whole page.
 _NO_TEXT = {"head", "script", "style", "noscript", "template", "button", "label", "select", "textarea", "iframe", "object", "svg"}
-#: Elements, roles, and beginnings of class names and ids that aren't part of an article, unless they turn out to hold it.
+#: What may stand in a head; anything else ends it, as its end tag may be missing.
+_IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template", "head"}
+#: Elements, roles, and words in class names and ids that aren't part of an article, unless they turn out to hold it.
 _OTHER_TAGS = {"nav", "footer", "aside", "dialog"}
 _OTHER_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"}
 _OTHER_NAMES = re.compile(
-    r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice"
+    r"(?<![^\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice"
     r"|pagination|popup|promo|related|share|sidebar|social|sponsor\w*|subscribe|toolbar)(?![^\s_-])",
     re.IGNORECASE,
 )
 #: Those of them that can have more text than the article beside them.
-_LONG_NAMES = re.compile(r"(?:^|\s)(?:comments?|consent|cookies?|disqus|modal|newsletter|popup|subscribe)(?![^\s_-])", re.IGNORECASE)
+_LONG_NAMES = re.compile(r"(?<![^\s_-])(?:comments?|consent|cookies?|disqus|modal|newsletter|popup|subscribe)(?![^\s_-])", re.IGNORECASE)
+#: The page's own header; one that belongs to an article has its title.
+_PAGE_HEADER = re.compile(r"(?:^|\s)(?:(?:site|page|main|top|global)[_-]?)?header(?!\S)", re.IGNORECASE)
+#: Names that only say what stands beside an element, or what an article is about.
+_BESIDE = re.compile(r"(?<!\S)(?:no|has|with|without|category|tag|topic)[_-]\S+", re.IGNORECASE)
 _ARTICLE_TAGS = {"html", "body", "main", "article"}
 
 
@@ -48,6 +54,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.linked, self.other = [-1], ["body"], [False], [0]
         self.open, self.skipped, self.block = [0], [], 0
+        self.open_tags, self.open_others = Counter(["body"]), 0
         self.texts: list[tuple[int, int, str]] = []
         self.feed(html)
         self.close()
@@ -55,6 +62,8 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self.block += 1
+        if self.skipped == ["head"] and tag not in _IN_HEAD:
+            self.skipped.clear()
         if self.skipped:
             if tag not in _VOID:
                 self.skipped.append(tag)
@@ -75,6 +84,8 @@ class _Page(HTMLParser):
         self.tag.append(tag)
         self.linked.append(tag == "a" or self.linked[self.open[-1]])
         self.open.append(len(self.tag) - 1)
+        self.open_tags[tag] += 1
+        self.open_others += self.other[-1] > 0
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -83,11 +94,12 @@ class _Page(HTMLParser):
             if tag in self.skipped:
                 while self.skipped.pop() != tag:
                     pass
-            elif any(self.tag[i] == tag for i in self.open) and tag in _ARTICLE_TAGS:
+            elif tag in _ARTICLE_TAGS and self.open_tags[tag]:
                 self.skipped.clear()
                 self._end(tag)
         elif tag in ("html", "body"):
-            self.open = list(takewhile(lambda i: not self.other[i], self.open))
+            if self.open_others:
+                self._close(next(depth for depth, i in enumerate(self.open) if self.other[i]))
         else:
             self._end(tag)
 
@@ -95,12 +107,21 @@ class _Page(HTMLParser):
         if not self.skipped:
             self.texts.append((self.open[-1], self.block, data))
 
+    def _close(self, depth: int) -> None:
+        """Close all open elements from this depth on."""
+        for i in self.open[depth:]:
+            self.open_tags[self.tag[i]] -= 1
+            self.open_others -= self.other[i] > 0
+        del self.open[depth:]
+
     def _end(self, tag: str, within: set[str] | None = None) -> None:
         """Close the innermost open element of this tag; an inline one only within its block, and none around a menu or the like from inside."""
+        if not self.open_tags[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.tag[self.open[depth]]
             if name == tag:
-                del self.open[depth:]
+                self._close(depth)
                 return
             if self.other[self.open[depth]] and tag not in _ARTICLE_TAGS:
                 return
@@ -110,11 +131,14 @@ class _Page(HTMLParser):
     def _is_other(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         if tag in _ARTICLE_TAGS:
             return 0
-        if tag in _OTHER_TAGS or tag == "header" and not any(self.tag[i] in ("article", "main") for i in self.open):
+        in_article = self.open_tags["article"] + self.open_tags["main"] > 0
+        if tag in _OTHER_TAGS or tag == "header" and not in_article:
             return 3
         if any(value and name == "role" and value.lower() in _OTHER_ROLES for name, value in attrs):
             return 3
-        names = [value for name, value in attrs if value and name in ("class", "id")] if tag != "header" else []
+        names = [_BESIDE.sub("", value) for name, value in attrs if value and name in ("class", "id")] if tag != "header" else []
+        if not in_article and any(map(_PAGE_HEADER.search, names)):
+            return 1
         return 2 if any(map(_LONG_NAMES.search, names)) else int(any(map(_OTHER_NAMES.search, names)))
 
     def left_out(self) -> list[bool]:
@@ -137,11 +161,13 @@ class _Page(HTMLParser):
         articles = [i for i in range(n) if plain[i] and self.tag[i] in ("article", "main")]
         marked = [i for i in articles if self.tag[i] == "main"] or articles
         marked = set(self.around(marked[0])) if len(marked) == 1 else set()
+        last = list(range(n))  # the last element inside each one
+        for i in range(n - 1, 0, -1):
+            last[self.parent[i]] = max(last[self.parent[i]], last[i])
         large = set()
         for i in range(1, n):
             if self.other[i] in (1, 2) and plain[i] * 2 > plain[0]:
-                around = set(self.around(i))
-                if not any(a not in around and inner[a] in around and inner[a] != i for a in articles):
+                if not any(not a <= i <= last[a] and inner[a] <= i <= last[inner[a]] and inner[a] != i for a in articles):
                     large.add(i)
         for kept in (marked | {i for i in large if self.other[i] == 1}, marked | large):
             out = [False] * n

@@ -10,6 +10,7 @@ import gzip
 import hashlib
 import os
 import random
+import time
 from pathlib import Path
 
 import numpy as np
@@ -59,6 +60,43 @@ def test_archive_round_trip(spark, tmp_path):
     assert all(gzip.open(f).read(5) == b"WARC/" for f in (tmp_path / "warc").glob("part-*.gz"))
 
 
+def test_archived_pages_on_long_lines_and_odd_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "PIECE_BYTES", 1000)
+    html = ["é" * 5001, None, "", "a\n" * 900, "\n" * 3000, "x" * 1000, "é" * 5001, "0\r\n\r\n" * 400, "y" * 3_000_000]
+    rows = [(i, "u v", text, 1) for i, text in enumerate(html)] + [(None, "u", "no id", 1)]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string, `a.b` int").repartition(3).write.parquet(f"{tmp_path}/pages.parquet")
+    want = set()
+    for i, text in enumerate(html):
+        data, first = (text or "").encode(), [t or "" for t in html].index(text or "")
+        kind = ("response", None) if first == i else ("revisit", first)
+        want.add((i, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), *kind))
+    assert {tuple(row) for row in warc.archived_pages(spark, str(tmp_path)).collect()} == want
+    none = spark.read.parquet(f"{tmp_path}/pages.parquet").where("false")
+    none.write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert warc.archived_pages(spark, f"{tmp_path}/none").collect() == []
+    assert extract_text(none).collect() == []
+
+
+def test_main_text_by_names_and_without_end_tags():
+    text = "<p>The article tells a long story, sentence after sentence, about nothing in particular."
+    want = "The article tells a long story, sentence after sentence, about nothing in particular."
+    assert main_text(f"<html><head><title>No</title><meta charset=utf-8><body>{text}") == want
+    assert main_text(f"<title>No</title><head><script>1</script><div>{text}</div>") == want
+    names = ["site-footer", "page-footer", "site-header", "main-menu", "post-comments", "article-comments", "user-comments", "top-notice", "right-sidebar", "google-ad"]
+    for name in names:
+        for article in (f"<article>{text}</article>", f"<div class='text'>{text}</div>"):
+            assert main_text(f"<body>{article}<div class='{name}'><p>Something else stands here.</p></div>") == want, name
+            assert main_text(f"<body><div id='{name}'>Something else stands here.</div>{article}") == want, name
+    assert main_text(f"<body class='x'><div class='with-sidebar category-ads'>{text}</div>") == want
+
+
+def test_deeply_nested_pages_take_little_time():
+    began = time.monotonic()
+    for tag in ("<div>", "<div class=menu>", "<p><b>", "<li>", "<span>", "<header>", "<ul><li>"):
+        main_text("<p>" + tag * 100_000 + "end")
+    assert time.monotonic() - began < 120
+
+
 def test_main_text(spark):
     article = "<h1>Short  title</h1><p>First &amp; <b>bold<br>line</b> of text, quite long.<p>Tom&eacute; said: a < b &copy;"
     around = '<html><head><title>No</title><script>var t="</p>";</script></head><body><nav><a href=/>Menu</a></nav><header>Site</header>{}<footer>Foot</footer>'
