@@ -170,3 +170,53 @@ def chosen_days_and_months(model, days: list[dt.date], months: list[dt.date]) ->
     return figures.join(pnl, "month", "left").join(pay, "month", "left").select(
         "selection", "month", "days", "revenue", "expenses", "month_revenue", "month_expenses", net_pay
     )
+
+
+def calendar_selections(calendar: DataFrame) -> DataFrame:
+    """(selection, date): every year, quarter and month of the calendar, all weekends, and all Decembers."""
+    year = F.col("year").cast("string")
+    names = F.array(
+        year,
+        F.concat(year, F.lit("-Q"), "quarter"),
+        F.col("year_month"),
+        F.when(F.weekday("date") >= 5, "weekends"),
+        F.when(F.col("month") == 12, "decembers"),
+    )
+    return calendar.select(F.explode(F.array_compact(names)).alias("selection"), "date")
+
+
+def report_by_selection(model, selections: DataFrame) -> DataFrame:
+    """The key figures of many selections at once; ``selections`` (selection, date) may be any sets of days.
+
+    Days outside the calendar drop out, and with them selections without a day.
+    ``cash`` is the balance on a selection's last day. Pay and its share of revenue
+    cover the whole months that a selection touches.
+    """
+    days = selections.distinct().join(model.calendar.select("date", "month_start"), "date")
+    sums = days.join(model.daily.withColumnRenamed("txn_date", "date"), "date", "left").groupBy("selection")
+    figures = sums.agg(
+        F.count(F.lit(1)).alias("days"),
+        *(_money(F.coalesce(F.sum(c), F.lit(0))).alias(name) for c, name in (("inflow", "revenue"), ("outflow", "expenses"), ("net", "net_income"))),
+        F.max("date").alias("date"),
+    )
+    balances = model.daily_cash_balance.select("date", _money(F.col("cash_balance")).alias("cash"))
+    paid = M.payroll_rows(model).select(F.col("txn_date").alias("date"), "transaction_id").distinct()
+    staff = days.join(paid, "date").groupBy("selection").agg(F.count_distinct("transaction_id").alias("employees"))
+    months = days.select("selection", F.col("month_start").alias("month")).distinct()
+    months = months.join(model.monthly_pnl.select("month", "revenue"), "month", "left").join(model.monthly_payroll.select("month", "net_pay", "gross_pay"), "month", "left")
+    pay = months.groupBy("selection").agg(
+        F.sum("revenue").alias("month_revenue"), *(_money(F.coalesce(F.sum(c), F.lit(0))).alias(c) for c in ("net_pay", "gross_pay"))
+    )
+    return figures.join(balances, "date", "left").join(staff, "selection", "left").join(pay, "selection").select(
+        "selection",
+        "days",
+        "revenue",
+        "expenses",
+        "net_income",
+        M.ratio(F.col("net_income"), F.col("revenue")).alias("margin"),
+        "cash",
+        F.coalesce("employees", F.lit(0)).alias("employees"),
+        "net_pay",
+        "gross_pay",
+        *(M.ratio(F.col(c), F.col("month_revenue")).alias(f"{c}_share") for c in ("net_pay", "gross_pay")),
+    )

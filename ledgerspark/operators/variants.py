@@ -45,9 +45,14 @@ def description_key(label: Column) -> Column:
     return _description_key_udf()(label)
 
 
+def without_reference(description: Column) -> Column:
+    """The description up to the first `` #`` or `` // ``, where exports add a reference."""
+    return F.split(description, " #| // ", 2)[0]
+
+
 def payee_name(description: Column) -> Column:
-    """Who a payment went to: the description's key without a reference after `` #`` or `` // `` and outer spaces."""
-    return F.trim(description_key(F.split(description, " #| // ", 2)[0]))
+    """Who a payment went to: the key of the description without its reference and outer spaces."""
+    return F.trim(description_key(without_reference(description)))
 
 
 def label_variants(df: DataFrame, column: str, key: Column, key_name: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import measures as M
-from ledgerspark.operators import balance_breaks, corrections, forecast, quality, reconciliation, recurring, reports
+from ledgerspark.operators import balance_breaks, corrections, forecast, headcount, levels, quality, reconciliation, recurring, reports
 from ledgerspark.operators import restatement, statements, suggestions, variants, year_end
 from ledgerspark.operators import ledger as L
 from ledgerspark.operators.selection import Period, bridge_selection as _bridge, slice_daily as _slice_daily
@@ -482,6 +482,23 @@ def cash_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return forecast.cash_forecast(_model(spark, feeds_dir).daily_bank_net)
 
 
+def spending_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Months in which a category's spending moved to a new level."""
+    model = _model(spark, feeds_dir)
+    return levels.spending_changes(model.fact, model.months)
+
+
+def headcount_any_range(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated employees and merchants for each pair of months, from summaries per day.
+
+    The summaries are stored as ``analytics.daily_headcount``; ``headcount.headcount``
+    answers any other range of days from them.
+    """
+    model = _model(spark, feeds_dir)
+    summaries = _store(headcount.daily_summaries(model.fact), "daily_headcount")
+    return headcount.headcount_of_month_ranges(summaries, model.months)
+
+
 # --- Report pages -------------------------------------------------------------
 
 
@@ -534,6 +551,12 @@ def chosen_days_and_months(spark: SparkSession, feeds_dir: str, days=SAMPLE_DAYS
     return reports.chosen_days_and_months(_full_model(spark, feeds_dir), list(days), list(months))
 
 
+def report_by_selection(spark: SparkSession, feeds_dir: str, selections: DataFrame | None = None) -> DataFrame:
+    """Key figures of many sets of days (selection, date); by default all years, quarters, months, weekends and Decembers."""
+    model = _stored_model(spark, feeds_dir)
+    return reports.report_by_selection(model, reports.calendar_selections(model.calendar) if selections is None else selections)
+
+
 def report_page_datasets(model: LedgerModel, period: Period) -> dict[str, DataFrame]:
     """Every dataset behind the four report pages for one selection."""
     return {
