@@ -5,8 +5,8 @@ reader knows about until the write has committed. The catalog table is then
 pointed at the new folder in one metadata operation (``ALTER TABLE ... SET
 LOCATION``), so a reader sees either the old or the new content, never a
 partial one. A job stopped halfway leaves only an unreferenced folder behind and
-the next run simply writes a fresh one; nothing is deleted, and old versions
-can be expired by the storage retention policy.
+the next run simply writes a fresh one. ``expire_versions`` deletes old versions that
+this process wrote; those of earlier ones are left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Folders of the versions that this process wrote and didn't delete.
+_written: set[str] = set()
+
+
 def new_run_id() -> str:
     """A sortable, unique folder name for one write."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -38,6 +42,7 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 def write_version(df: DataFrame, folder: str, max_records_per_file: int | None = None) -> str:
     """Write ``df`` to a new folder under ``folder`` and return its path."""
     path = f"{folder.rstrip('/')}/{new_run_id()}"
+    _written.add(path)
     writer = df.write.mode("errorifexists").format("parquet")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
@@ -72,6 +77,41 @@ def replace_table(df: DataFrame, table: str, folder: str, max_records_per_file:
     return point_table(df.sparkSession, table, write_version(df, folder, max_records_per_file), df.schema)
 
 
+def _versions_in_use(spark: SparkSession) -> set[str]:
+    """The parts of all paths that a table or view of the catalog reads; run ids are among them and occur nowhere else."""
+    paths = []
+    for database in spark.catalog.listDatabases():
+        for table in spark.catalog.listTables(database.name):
+            if table.isTemporary:
+                paths += spark.table(_quote(table.name)).inputFiles()
+            else:
+                details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(f'{database.name}.{table.name}')}")
+                paths += [row.data_type for row in details.where("col_name = 'Location'").collect()]
+    return {part for path in paths for part in path.split("/")}
+
+
+def expire_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Delete the versions under ``folder`` that this process wrote and that no table or view reads; returns their paths.
+
+    Versions in use are found first and never touched, so a stopped run leaves all
+    tables readable, and the next one deletes what is left.
+    """
+    mine = [path for path in sorted(_written) if path.startswith(f"{folder.rstrip('/')}/")]
+    in_use = _versions_in_use(spark) if mine else set()
+    expired = [path for path in mine if path.rsplit("/", 1)[1] not in in_use]
+    for path in expired:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        _written.discard(path)
+    return expired
+
+
+def stored_versions(spark: SparkSession, folder: str) -> int:
+    """How many versions of a dataset lie in its folder."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return sum(status.isDirectory() for status in target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target))
+
+
 def row_counts(frames: dict[str, DataFrame], key: str) -> DataFrame:
     """(key, rows): the row count of each named DataFrame, as one lazily unioned table."""
     counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias(key), "rows") for name, df in frames.items()]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.selection import Period
 from ledgerspark.plans import jobs, refresh
+from ledgerspark.sinks import tables as sinks
 from ledgerspark.schemas import FEEDS
 from ledgerspark.sources.csv import parse_records, read_deliveries
 from ledgerspark.sources.feeds import read_feed
@@ -102,3 +103,21 @@ def test_open_periods_compare_with_a_year_earlier(spark, data_root):
         assert jobs.overview_kpis(spark, feeds_dir, start, end).first().revenue_yoy == expected.revenue_yoy
         assert expected.prior != expected.current
     assert Period(day, day).year_earlier() == Period(dt.date(2023, 3, 15), dt.date(2023, 3, 15))
+
+
+def test_old_versions_are_deleted_unless_something_reads_them(spark, data_root, tmp_path):
+    feeds_dir, root = f"{data_root}/sf0.001", str(tmp_path / "out")
+    rows = {row.dataset: row.rows for row in refresh.full_refresh(spark, feeds_dir, output_dir=root).collect()}
+    spark.table("ledger.card").createOrReplaceTempView("card_of_an_earlier_refresh")
+    foreign = tmp_path / "out" / "ledger" / "card" / "not-a-version"
+    foreign.mkdir()
+    result = refresh.expire_old_versions(spark, feeds_dir, refreshes=2, output_dir=root).collect()
+    assert {row.dataset: row.rows for row in result} == rows
+    # The view still reads the first version of the card, and the foreign folder stays.
+    assert {row.dataset: row.versions for row in result} == {name: 3 if name == "card" else 1 for name in rows}
+    assert spark.table("card_of_an_earlier_refresh").count() == rows["card"] and foreign.exists()
+    expired = spark.table("ledger.expired_versions")
+    assert expired.where("dataset = 'fact'").count() == 2 and expired.where("dataset = 'card'").count() == 1
+    assert sinks.expire_versions(spark, root) == []
+    spark.catalog.dropTempView("card_of_an_earlier_refresh")
+    assert len(sinks.expire_versions(spark, root)) == 1
