@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import measures as M
-from ledgerspark.operators import balance_breaks, corrections, forecast, headcount, levels, quality, reconciliation, recurring, reports
+from ledgerspark.operators import balance_breaks, corrections, counterparties, forecast, headcount, levels, quality, reconciliation, recurring, reports
 from ledgerspark.operators import restatement, statements, suggestions, variants, year_end
 from ledgerspark.operators import ledger as L
 from ledgerspark.operators.selection import Period, bridge_selection as _bridge, slice_daily as _slice_daily
@@ -488,6 +488,13 @@ def spending_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return levels.spending_changes(model.fact, model.months)
 
 
+def counterparty_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every bank and card description with its merchant; spending per merchant goes to ``analytics.counterparty_outflow``."""
+    clusters = stored(counterparties.counterparty_clusters(_model(spark, feeds_dir).fact.where(F.col("source") != L.PAYROLL_SOURCE)))
+    _store(clusters.groupBy("counterparty").agg(F.sum("rows").alias("rows"), F.sum("outflow").cast("decimal(38,6)").alias("outflow")), "counterparty_outflow")
+    return clusters
+
+
 def headcount_any_range(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Estimated employees and merchants for each pair of months, from summaries per day.
 
