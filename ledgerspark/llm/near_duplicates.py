@@ -273,6 +273,9 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with all their columns, one of each group of near-duplicates."""
+    """The documents with all their columns, one of each group of near-duplicates.
+
+    Documents without an id, a text or a word have no duplicates and stay.
+    """
     surplus = near_duplicates(docs.select("doc_id", "text")).where("NOT kept").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(surplus, "doc_id", "left_anti").select(*(F.col(f"`{name}`") for name in docs.columns))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerspark.llm.boosting import Trees, fit_trees
 from ledgerspark.llm.storage import read_table
@@ -159,8 +160,10 @@ def judge_quality(rows: DataFrame, model: QualityModel) -> DataFrame:
                 new = [*map(pa.array, counts.values()), pa.array(failed), pa.array(probability), pa.array(kept)]
                 yield pa.record_batch([*(part.column(c) for c in own), *new], [*own, *COUNTS, "base_failed", "probability", "kept"])
 
-    own = [f"`{name}` {kind}" for name, kind in rows.dtypes if name != "text"]
-    schema = ", ".join([*own, *(f"{name} bigint" for name in COUNTS), "base_failed boolean, probability double, kept boolean"])
+    schema = T.StructType([field for field in rows.schema if field.name != "text"])
+    for name in COUNTS:
+        schema = schema.add(name, T.LongType())
+    schema = schema.add("base_failed", T.BooleanType()).add("probability", T.DoubleType()).add("kept", T.BooleanType())
     return rows.mapInArrow(judge, schema)
 
 
