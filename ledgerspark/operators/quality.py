@@ -87,18 +87,19 @@ def feed_validation_report(feeds: dict[str, DataFrame]) -> DataFrame:
     for name, raw in feeds.items():
         _, date_col, money, _ = FEEDS[name]
         status = {date_col: date_status(date_col)} | {c: money_status(c) for c in money}
+        cells = raw.select(*(s.alias(column) for column, s in status.items()))  # each cell's status is worked out once
         counts = [
             F.struct(
                 F.lit(column).alias("column"),
                 F.count(F.lit(1)).alias("rows"),
-                F.count_if(s == OK).alias("ok"),
-                F.count_if(s.isin(NULL, EMPTY)).alias("missing"),
-                F.count_if(s == UNPARSED).alias("unparsed"),
-                F.count_if(s == REJECTED).alias("rejected"),
+                F.count_if(F.col(column) == OK).alias("ok"),
+                F.count_if(F.col(column).isin(NULL, EMPTY)).alias("missing"),
+                F.count_if(F.col(column) == UNPARSED).alias("unparsed"),
+                F.count_if(F.col(column) == REJECTED).alias("rejected"),
             )
-            for column, s in status.items()
+            for column in status
         ]
-        reports.append(raw.agg(F.array(*counts).alias("counts")).select(F.lit(name).alias("feed"), F.inline("counts")))
+        reports.append(cells.agg(F.array(*counts).alias("counts")).select(F.lit(name).alias("feed"), F.inline("counts")))
     return _union(reports)
 
 
