@@ -160,8 +160,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     def page(column: str) -> Column:
         return F.substring_index(column, ":", -1).cast("bigint")
 
-    chunks = staged(read_archive(spark, path), "warc-chunks")
-    records = chunks.where("last").select(page("record_id").alias("page_id"), "record_type", page("refers_to").alias("refers_to"), "payload_bytes", "payload_digest")
+    last = read_archive(spark, path).where("last")
+    records = staged(last.select(page("record_id").alias("page_id"), "record_type", page("refers_to").alias("refers_to"), "payload_bytes", "payload_digest"), "warc-records")
     # A revisit's payload is that of the response it refers to; a response refers to itself here, so no key is null.
     payloads = records.where("record_type = 'response'").select(F.col("page_id").alias("stored_in"), "payload_bytes", "payload_digest")
     pages = records.drop("payload_bytes", "payload_digest").withColumn("stored_in", F.coalesce("refers_to", "page_id"))
