@@ -14,12 +14,13 @@ Jobs that publish write under ``shared_dir(spark)``, the session's
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import measures as M
-from ledgerspark.operators import balance_breaks, corrections, counterparties, forecast, headcount, levels, quality, reconciliation, recurring, reports
+from ledgerspark.operators import balance_breaks, corrections, counterparties, demo, forecast, headcount, levels, quality, reconciliation, recurring, reports
 from ledgerspark.operators import restatement, statements, suggestions, variants, year_end
 from ledgerspark.operators import ledger as L
 from ledgerspark.operators.selection import Period, bridge_selection as _bridge, slice_daily as _slice_daily
@@ -636,3 +637,15 @@ def export_report_snapshot(spark: SparkSession, feeds_dir: str, path: str | None
     datasets = {"calendar": model.calendar, **model.views()}
     return sinks.export_report_snapshot(datasets, path or f"{shared_dir(spark)}/report_snapshot")
 
+
+def public_demo_fact(spark: SparkSession, feeds_dir: str, secret: str | None = None) -> DataFrame:
+    """A copy of the fact for public demos, without employees' names and ids, stored as ``public_demo.fact``.
+
+    Employees get codes that depend on ``secret``, by default the session's setting
+    ``spark.ledgerspark.demo.secret``. Without either, a random secret is drawn and the
+    codes differ from run to run.
+    """
+    secret = secret or spark.conf.get("spark.ledgerspark.demo.secret", None) or secrets.token_hex(32)
+    model = _full_model(spark, feeds_dir)
+    names = model.feeds["payroll_raw"].select("employee_name").union(model.feeds["payroll_detail_raw"].select("employee_name"))
+    return _store(demo.public_demo_fact(model.fact, names, secret), "fact", "public_demo")
