@@ -22,7 +22,8 @@ def components(links: DataFrame) -> DataFrame:
     tree, before = staged(tree, "links"), None
     while True:
         both = tree.union(tree.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        # Stored, so that the join below is split where one id has very many links.
+        least = staged(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least")
         tree = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         tree = tree.where("a <> b").distinct()
         least = tree.groupBy("a").agg(F.min("b").alias("least"))

@@ -22,8 +22,8 @@ SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
 #: Sketches of sets with a similarity of 0.8 differ in 57 bits on average, and in more than this with a probability below one in a million.
 MOST_DIFFERENT_BITS = 101
-#: Larger groups are compared block by block.
-BLOCK_ROWS = 1000
+#: Groups of more rows, or of texts with more shingles, are compared block by block.
+BLOCK_ROWS, BLOCK_SHINGLES = 1000, 1_000_000
 
 _FACTORS = np.random.default_rng(8).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SALTS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
@@ -105,23 +105,46 @@ def _signatures(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def _in_cells(rows: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
-    """Deal the groups of ``rows`` to cells in which any two rows of a group meet, sorted by cell.
+def _dealt(rows: DataFrame, key: str, value: str, places: F.Column) -> DataFrame:
+    """A copy of each row for each of its ``places`` in its group, sorted by group and place, that is, by ``cell``."""
+    dealt = rows.withColumn("place", F.explode(places)).select("doc_id", value, F.xxhash64(key, "place").alias("cell"))
+    return dealt.repartition("cell").sortWithinPartitions("cell", "doc_id")
+
+
+def _group_links(rows: DataFrame, groups: DataFrame, key: str, value: str, link: Callable[[pa.Table, np.ndarray], np.ndarray]) -> DataFrame:
+    """Links (a, b) that connect the rows of each group as ``link`` does by their ``value``, without holding a large group in one task.
+
+    ``groups`` is a stored table with the ``size`` of each group, its smallest
+    ``doc_id`` as ``leader``, and the number of ``blocks`` to cut it into.
 
-    ``sizes`` has the ``size`` of each group. A group of up to BLOCK_ROWS is one
-    cell. A larger one is cut into blocks, and each pair of blocks makes a cell,
-    so no task has to hold the group.
+    1. Each block is compared within itself and with the leader.
+    2. Rows that this doesn't connect with the leader are compared with all blocks.
+
+    So a group of copies that resemble one another takes time in proportion to its size.
     """
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (
-        rows.join(sizes.select(key, blocks.alias("blocks")), key)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("cell", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")))
-        .drop("blocks", "own", "other", key)
-    )
-    return dealt.repartition("cell").sortWithinPartitions("cell", "doc_id")
+    schema = "a {0}, b {0}".format(rows.schema["doc_id"].dataType.simpleString())
+    block = F.pmod(F.xxhash64("doc_id"), "blocks")
+    every_block = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    places = F.when(F.col("doc_id") == F.col("leader"), every_block).otherwise(F.array(block))
+    links = staged(_dealt(rows.join(groups, key), key, value, places).mapInArrow(_by_cell(link), schema), "block-links")
+
+    large = groups.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    led = links.select(F.col("a").alias("doc_id"), F.col("b").alias("leader")).distinct()
+    members = rows.select(key, "doc_id").join(large, key).where("doc_id <> leader")
+    apart = staged(members.join(led, ["doc_id", "leader"], "left_anti").select(key, "doc_id"), "apart")
+    if apart.isEmpty():
+        return links
+    strips = F.ceil(F.col("apart") * F.col("blocks") / F.col("size"))
+    large = staged(large.join(apart.groupBy(key).agg(F.count("*").alias("apart")), key).withColumn("strips", strips), "apart-groups")
+    # Place (strip, block) holds the rows apart of the strip and all rows of the block.
+    strip = F.pmod(F.xxhash64("doc_id"), "strips")
+    across = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("strips") - 1), lambda s: s * F.col("blocks") + block)
+    along = F.transform(every_block, lambda b: strip * F.col("blocks") + b)
+    places = F.when(F.col("is_apart"), F.array_union(across, along)).otherwise(across)
+    compared = rows.join(large.drop("apart"), key).join(apart.withColumn("is_apart", F.lit(True)), [key, "doc_id"], "left")
+    return links.union(_dealt(compared, key, value, places).mapInArrow(_by_cell(link), schema))
 
 
 def _by_cell(link: Callable[[pa.Table, np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -239,8 +262,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
        make families. A family may hold too many documents, never too few.
     3. The texts of each family meet once, and their full sets decide.
 
-    Large groups are compared in pairs of blocks, and every step returns at most
-    one link per document and block, never all pairs.
+    Large groups are compared block by block, and every step returns at most one
+    link per document and block, never all pairs.
     """
     signatures = staged(_signatures(docs, shingle_words), "signatures")
     filled = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -248,17 +271,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     single = filled.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     bands = single.select("doc_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    sketches = bands.join(shared, "band").join(single.select("doc_id", "sketch"), "doc_id")
-    sketches = _in_cells(sketches.drop("size"), shared, "band")
-    link_schema = "a {0}, b {0}".format(docs.schema["doc_id"].dataType.simpleString())
-    families = components(sketches.mapInArrow(_by_cell(_alike_sketches), link_schema))
+    size, leader = F.count("*").alias("size"), F.min("doc_id").alias("leader")
+    shared = bands.groupBy("band").agg(size, leader).where("size > 1").withColumn("blocks", F.ceil(F.col("size") / BLOCK_ROWS))
+    shared = staged(shared, "bands")
+    sketches = bands.join(shared.select("band"), "band", "left_semi").join(single.select("doc_id", "sketch"), "doc_id")
+    families = components(_group_links(sketches, shared, "band", "sketch", _alike_sketches))
 
     members = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
     members = members.union(members.select("family", "family").distinct())
-    sizes = members.groupBy("family").agg(F.count("*").alias("size"))
-    texts = _in_cells(members.join(docs.select("doc_id", "text").dropDuplicates(["doc_id"]), "doc_id"), sizes, "family")
-    groups = components(texts.mapInArrow(_by_cell(_alike_sets(shingle_words)), link_schema))
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_ROWS, F.col("shingles") / BLOCK_SHINGLES))
+    sizes = members.join(single.select("doc_id", "n_shingles"), "doc_id").groupBy("family").agg(size, leader, F.sum("n_shingles").alias("shingles"))
+    sizes = staged(sizes.withColumn("blocks", blocks).drop("shingles"), "families")
+    texts = members.join(docs.select("doc_id", "text").dropDuplicates(["doc_id"]), "doc_id")
+    groups = components(_group_links(texts, sizes, "family", "text", _alike_sets(shingle_words)))
 
     represented = signatures.select("doc_id", "n_shingles", "digest", "digest2").join(classes, ["digest", "digest2"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
