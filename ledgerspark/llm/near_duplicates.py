@@ -23,7 +23,7 @@ SKETCH_BITS = 512
 #: Sketches of sets with a similarity of 0.8 differ in 57 bits on average, and in more than this with a probability below one in a million.
 MOST_DIFFERENT_BITS = 101
 #: Groups of more rows, or of texts with more shingles, are compared block by block.
-BLOCK_ROWS, BLOCK_SHINGLES = 1000, 1_000_000
+BLOCK_ROWS, BLOCK_SHINGLES = 250, 250_000
 
 _FACTORS = np.random.default_rng(8).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SALTS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
