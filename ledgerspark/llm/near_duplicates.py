@@ -123,6 +123,7 @@ def _group_links(rows: DataFrame, groups: DataFrame, key: str, value: str, link:
     So a group of copies that resemble one another takes time in proportion to its size.
     """
     schema = "a {0}, b {0}".format(rows.schema["doc_id"].dataType.simpleString())
+    rows = staged(rows, "group-members")
     block = F.pmod(F.xxhash64("doc_id"), "blocks")
     every_block = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
     places = F.when(F.col("doc_id") == F.col("leader"), every_block).otherwise(F.array(block))
