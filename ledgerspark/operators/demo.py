@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.ledger import PAYROLL_SOURCE
-from ledgerspark.session import stored
+from ledgerspark.session import stored_table
 
 HIDDEN_NAME = "(name)"
 #: Names are looked up by this many letters on either side of their first space.
@@ -37,33 +37,57 @@ def _folded(text: F.Column) -> F.Column:
     return F.translate(F.lower(text), "ς", "σ")
 
 
+def _matching_text(text: F.Column) -> F.Column:
+    """The text with single spaces, and with one form of all letters that differ only by case.
+
+    Some letters share only their upper case (the dotless i and i), so it is taken first.
+    """
+    return F.regexp_replace(F.translate(F.lower(F.upper(_folded(text))), "ς\u0307", "σ"), r"\s+", " ")
+
+
 def _full_names(names: DataFrame) -> DataFrame:
-    """The distinct names of at least two words in ``employee_name``, as (name, key)."""
+    """The distinct names of at least two words in ``employee_name``, as (name, whole, key, first, rest).
+
+    ``whole`` is the name's matching text, with the lengths of its first word and of
+    the ``rest``, and ``key`` the letters on either side of the space between them.
+    """
     name = F.regexp_replace(_folded(F.col("employee_name")), r"^\s+|\s+$", "")
-    edges = rf"^\S*?(\S{{1,{_EDGE}}})\s+(\S{{1,{_EDGE}}})"
-    key = F.concat_ws(" ", *(F.regexp_extract("name", edges, side) for side in (1, 2)))
-    return names.select(name.alias("name")).where(F.col("name").rlike(r"\S\s+\S")).distinct().withColumn("key", key)
+    whole = names.select("employee_name").distinct().select(name.alias("name")).where(F.col("name").rlike(r"\S\s+\S")).distinct().withColumn("whole", _matching_text(F.col("name")))
+    first = F.substring_index("whole", " ", 1)
+    sized = whole.withColumn("first", F.length(first)).withColumn("rest", F.length("whole") - F.col("first") - 1)
+    return sized.withColumn("key", _key(first, F.right("whole", F.col("rest")), _EDGE, _EDGE))
+
+
+def _key(before: F.Column, after: F.Column, left: int, right: int) -> F.Column:
+    return F.concat_ws(" ", F.right(before, F.lit(left)), F.left(after, F.lit(right)))
 
 
 def _name_patterns(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """For each ``description`` that may hold a name, its hash and a pattern of these names, longest first.
+    """For each ``description`` that holds a name, its hash and a pattern of these names, longest first.
 
     A name inside a text has the same letters around its first space as the text has
-    there. So texts and names meet by these letters, not each text with each name.
+    there. So texts and names meet by these letters first. Many names may share them,
+    so they only tell how long such names are. The part of the text that is as long is
+    then looked up among the whole names, and no text meets names that it doesn't hold.
     """
-    edges = F.lit(rf"(\S{{1,{_EDGE}}})(?=\s+(\S{{1,{_EDGE}}}))")
-    before, after = (F.regexp_extract_all("folded", edges, F.lit(side)) for side in (1, 2))
-    lengths = [F.lit(n) for n in range(1, _EDGE + 1)]
-    keys = F.array_distinct(F.array(*(F.concat_ws(" ", F.right("gap.before", i), F.left("gap.after", j)) for i in lengths for j in lengths)))
+    names = stored_table(_full_names(names))
+    edges = F.collect_set(F.struct(*(F.least(F.lit(_EDGE), size) for size in ("first", "rest"))))
+    first, rest, edges = names.agg(F.max("first"), F.max("rest"), edges).first()
+    around = F.lit(rf"(?s)(\S{{1,{first or 1}}})(?= (.{{1,{rest or 1}}}))")
+    before, after = (F.regexp_extract_all("flat", around, F.lit(side)) for side in (1, 2))
+    keys = F.array_distinct(F.array(*(_key(F.col("gap.before"), F.col("gap.after"), *edge) for edge in edges)).cast("array<string>"))
     gaps = (
         texts.select("description")
         .distinct()
-        .select(F.xxhash64("description").alias("text"), _folded(F.col("description")).alias("folded"))
+        .select(F.xxhash64("description").alias("text"), _matching_text(F.col("description")).alias("flat"))
         .select("text", F.explode(F.arrays_zip(before.alias("before"), after.alias("after"))).alias("gap"))
-        .select("text", F.explode(keys).alias("key"))
+        .select("text", "gap", F.explode(keys).alias("key"))
     )
+    sizes = stored_table(names.groupBy("key").agg(F.collect_set(F.struct("first", "rest")).alias("sizes")))
+    parts = gaps.join(sizes, "key").select("text", "gap", F.explode("sizes").alias("size"))
+    whole = F.concat_ws(" ", F.right("gap.before", F.col("size.first")), F.left("gap.after", F.col("size.rest")))
     quoted = F.regexp_replace("name", r"([^\p{L}\p{N}\s])", r"\\$1")
-    found = gaps.join(_full_names(names), "key").groupBy("text").agg(F.collect_set(F.struct(-F.length("name"), quoted.alias("quoted"))).alias("names"))
+    found = parts.select("text", whole.alias("whole")).join(names, "whole").groupBy("text").agg(F.collect_set(F.struct(-F.length("name"), quoted.alias("quoted"))).alias("names"))
     return found.select("text", F.concat(F.lit("(?iu)"), F.concat_ws("|", F.array_sort("names")["quoted"])).alias("names"))
 
 
@@ -73,7 +97,7 @@ def without_names(rows: DataFrame, names: DataFrame) -> DataFrame:
     Names of at least two words are found in any case, also inside longer words.
     Where names overlap, the one that starts first is replaced, the longest of these.
     """
-    patterns = stored(_name_patterns(rows, names))
+    patterns = stored_table(_name_patterns(rows, names))
     clean = F.when(F.col("names").isNull(), F.col("description")).otherwise(F.regexp_replace("description", F.col("names"), F.lit(HIDDEN_NAME)))
     joined = rows.withColumn("text", F.xxhash64("description")).join(patterns, "text", "left")
     return joined.withColumn("description", clean).select(rows.columns)

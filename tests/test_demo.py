@@ -33,6 +33,13 @@ def test_names_are_found_anywhere(spark):
     assert demo.without_names(rows.where("false"), names).collect() == []
 
 
+def test_texts_meet_only_names_that_they_hold(spark):
+    """However many names begin alike, a text is searched for its own ones only."""
+    names = spark.createDataFrame([(f"Anna Leeson{n}x",) for n in range(200)] + [("Weiß Öz",)], "employee_name string")
+    texts = spark.createDataFrame([("Refund to ANNA leeson17x, table 4",), ("Anna Leeson",), ("for WEIẞ ÖZ",)], "description string")
+    assert sorted(row.names for row in demo._name_patterns(texts, names).collect()) == ["(?iu)anna leeson17x", "(?iu)weiß öz"]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_copy_keeps_all_but_names(spark, data_root, folder):
     fact = jobs.cash_transactions_fact(spark, f"{data_root}/{folder}")
