@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.selection import Period
+from ledgerspark.operators.typing import typed_feed
 from ledgerspark.plans import jobs, refresh
 from ledgerspark.sinks import tables as sinks
-from ledgerspark.schemas import FEEDS
+from ledgerspark.schemas import FEEDS, landed_schema
 from ledgerspark.sources.csv import parse_records, read_deliveries
 from ledgerspark.sources.feeds import read_feed
 
@@ -121,3 +122,24 @@ def test_old_versions_are_deleted_unless_something_reads_them(spark, data_root,
     assert sinks.expire_versions(spark, root) == []
     spark.catalog.dropTempView("card_of_an_earlier_refresh")
     assert len(sinks.expire_versions(spark, root)) == 1
+
+
+def test_new_files_are_picked_without_shuffling_the_feed(spark, tmp_path, monkeypatch):
+    """The few file names are sent to the rows, also when the feed is too large to be sent anywhere."""
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in landed_schema("card_raw") if f.name not in ("export_file", "exported_at", "description")]
+    rows = spark.range(20_000).select(*columns, F.sha2(F.col("id").cast("string"), 256).alias("description"), F.concat(F.lit("file"), F.col("id") % 3).alias("export_file"), F.timestamp_seconds("id").alias("exported_at"))
+    rows.write.parquet(f"{tmp_path}/card_raw.parquet")
+    plans = []
+
+    def typed(feed, fresh, strict):
+        plans.append(fresh._jdf.queryExecution().executedPlan().toString())
+        return typed_feed(feed, fresh, strict)
+
+    monkeypatch.setattr(refresh, "typed_feed", typed)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    try:
+        assert refresh.ingest_new_exports(spark, str(tmp_path), f"{tmp_path}/state", feeds=["card_raw"]) == {"card_raw": 3}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans and all("BroadcastHashJoin" in plan and "hashpartitioning" not in plan for plan in plans)
