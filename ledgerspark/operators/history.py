@@ -55,7 +55,9 @@ def transaction_history(rows: DataFrame) -> DataFrame:
     without an id can't be followed, so each is a transaction with one version.
     """
     values = F.struct(*VERSION_VALUES)
-    deliveries = rows.where("transaction_id IS NOT NULL").groupBy("source", "transaction_id", F.col("exported_at").alias("valid_from")).agg(F.max(values).alias("version"))
+    # One shuffle serves both the deliveries and their order in time.
+    followed = rows.where("transaction_id IS NOT NULL").repartition("source", "transaction_id")
+    deliveries = followed.groupBy("source", "transaction_id", F.col("exported_at").alias("valid_from")).agg(F.max(values).alias("version"))
     by_time = Window.partitionBy("source", "transaction_id").orderBy("valid_from")
     changed = deliveries.withColumn("before", F.lag("version").over(by_time)).where(~F.col("version").eqNullSafe(F.col("before")))
     versions = changed.withColumn("valid_to", F.lead("valid_from").over(by_time)).select("*", "version.*")
@@ -83,21 +85,20 @@ def double_payments(history: DataFrame, max_days: int = 5) -> DataFrame:
     """
     newest = history.where("valid_to IS NULL AND transaction_id IS NOT NULL AND txn_date IS NOT NULL AND amount < 0").where(~is_card_credit())
     paid = newest.select(payee_name(F.col("description")).alias("payee"), (-F.col("amount")).cast("decimal(20,6)").alias("amount"), "source", "transaction_id", "txn_date")
-    paid = paid.where("payee <> ''")
+    # Shuffled once for both the neighbours within a day and the first and last payment of each day.
+    paid = paid.where("payee <> ''").repartition("payee", "amount", "txn_date")
     payment = F.struct("txn_date", "source", "transaction_id")
     day = Window.partitionBy("payee", "amount", "txn_date").orderBy("source", "transaction_id")
-    paid = paid.withColumn("earlier", F.lag(payment).over(day))
-    days = paid.groupBy("payee", "amount", "txn_date").agg(F.max(payment).alias("last"))
-    days = days.withColumn("day_before", F.lag("last").over(Window.partitionBy("payee", "amount").orderBy("txn_date"))).drop("last")
-    days = days.where(F.datediff("txn_date", "day_before.txn_date") <= max_days)
-    same_day = paid.where("earlier IS NOT NULL")
-    next_day = paid.where("earlier IS NULL").drop("earlier").join(days.withColumnRenamed("day_before", "earlier"), ["payee", "amount", "txn_date"])
+    same_day = paid.select("payee", "amount", payment.alias("payment"), F.lag(payment).over(day).alias("earlier")).where("earlier IS NOT NULL")
+    days = paid.groupBy("payee", "amount", "txn_date").agg(F.min(payment).alias("payment"), F.max(payment).alias("last"))
+    day_before = F.lag("last").over(Window.partitionBy("payee", "amount").orderBy("txn_date"))
+    next_day = days.select("payee", "amount", "payment", day_before.alias("earlier")).where(F.datediff("payment.txn_date", "earlier.txn_date") <= max_days)
     return same_day.unionByName(next_day).select(
         "payee",
         "amount",
-        "source",
-        "transaction_id",
-        "txn_date",
+        "payment.source",
+        "payment.transaction_id",
+        "payment.txn_date",
         F.col("earlier.source").alias("earlier_source"),
         F.col("earlier.transaction_id").alias("earlier_id"),
         F.col("earlier.txn_date").alias("earlier_date"),

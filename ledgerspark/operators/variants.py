@@ -51,8 +51,13 @@ def without_reference(description: Column) -> Column:
 
 
 def payee_name(description: Column) -> Column:
-    """Who a payment went to: the key of the description without its reference and outer spaces."""
-    return F.trim(description_key(without_reference(description)))
+    """Who a payment went to: the key of the description without its reference and outer spaces.
+
+    Plain ASCII needs no normalization, so only other texts go through Python.
+    """
+    name = without_reference(description)
+    plain = F.octet_length(name) == F.length(name)
+    return F.trim(F.when(plain, F.lower(name)).otherwise(description_key(F.when(~plain, name))))
 
 
 def label_variants(df: DataFrame, column: str, key: Column, key_name: str) -> DataFrame:

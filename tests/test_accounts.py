@@ -171,3 +171,20 @@ def test_jobs_read_all_accounts_and_empty_feeds(spark, data_root, tmp_path):
     assert set(OTHER_ACCOUNT_FEEDS) < set(history.ACCOUNT_FEEDS)
     for job in (accounts.transaction_history, accounts.double_payments, accounts.card_charge_settlement, accounts.transfer_pairs, accounts.netted_monthly_pnl):
         assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_double_payments_read_the_history_once(spark):
+    """Neighbours within a day and across days come from the same rows, which aren't computed again for each."""
+    day = dt.date(2024, 5, 6)
+    schema = "source string, transaction_id string, valid_from timestamp, valid_to timestamp, txn_date date, description string, category string, type string, amount decimal(20,6), balance decimal(20,6)"
+    rows = [("Main", f"T{n}", None, None, day + dt.timedelta(n // 2), "Müllerhof #1", None, None, decimal.Decimal(-5), None) for n in range(4)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    pairs = history.double_payments(spark.createDataFrame(rows, schema).mapInArrow(counted, schema)).collect()
+    assert sorted((r.earlier_id, r.transaction_id) for r in pairs) == [("T0", "T1"), ("T1", "T2"), ("T2", "T3")]
+    assert read.value == len(rows)
