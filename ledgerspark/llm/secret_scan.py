@@ -9,6 +9,7 @@ words, names and paths are not.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,8 +23,10 @@ PATTERNS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
-#: Runs whose randomness is tested.
-CANDIDATE = ("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
+#: Every assignment that is long enough holds this. It is found faster, so only texts with it are searched for the whole pattern.
+ASSIGNED = r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}"""
+#: Runs whose randomness is tested. Looking back spares a search from the middle of each word.
+CANDIDATE = ("random", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
 _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Encodings, tried in this order: pattern, alphabet, and the chance that two characters of ordinary words in it are equal.
@@ -77,35 +80,49 @@ def _randomness(match: Column) -> Column:
     scores of the runs test (changes between the halves of the alphabet) and of
     the correlation between neighbours; it is small for random strings.
     """
-    plain = F.translate(F.regexp_replace(match, "=+$", ""), "-_=", "+/")
-    tests = None
-    for pattern, alphabet, coincidence in reversed(ENCODINGS):
-        result = _tests(plain, alphabet, coincidence)
-        tests = result if tests is None else F.when(plain.rlike(pattern), result).otherwise(tests)
-    return tests
+
+    def tests(plain: Column) -> Column:
+        found = None
+        for pattern, alphabet, coincidence in reversed(ENCODINGS):
+            result = _tests(plain, alphabet, coincidence)
+            found = result if found is None else F.when(plain.rlike(pattern), result).otherwise(found)
+        return found
+
+    return _once(F.translate(F.regexp_replace(match, "=+$", ""), "-_=", "+/"), tests)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used; Spark repeats what expressions on arrays share."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _tests(plain: Column, alphabet: str, coincidence: float) -> Column:
-    size, n = len(alphabet), F.length(plain).cast("double")
+    size = len(alphabet)
     letters = F.array(*map(F.lit, alphabet))
-    squares = F.aggregate(letters, F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(plain, c, F.lit(""))), F.lit(2)))
-    uneven = size / n * squares - n
-    excess = (n - 1) * (size * coincidence - 1)
-    score = (size - 1 + excess - uneven) / F.sqrt(2 * (size - 1 + 2 * excess))
-    # The upper tail of the normal distribution is close to exp(-0.717 x - 0.416 x^2) / 2.
-    powers_of_ten = (math.log(2) + 0.717 * score + 0.416 * score * score) / math.log(10)
-    step = F.when(score > 0, F.least(F.floor(10 * powers_of_ten), F.lit(LAST_STEP))).otherwise(0)
-
     codes = F.transform(F.filter(F.split(plain, ""), lambda c: c != ""), lambda c: F.instr(F.lit(alphabet), c) - 0.5 - size / 2)
-    pairs = F.zip_with(F.slice(codes, 2, F.size(codes)), F.slice(codes, 1, F.size(codes) - 1), lambda b, a: F.struct(a.alias("a"), b.alias("b")))
-    high = F.size(F.filter(codes, lambda c: c > 0)).cast("double")
-    both = 2 * high * (n - high)
-    runs = 1 + F.size(F.filter(pairs, lambda p: p["a"] * p["b"] < 0))
-    runs_score = (runs - 1 - both / n) / F.sqrt(both * (both - n) / (n * n * (n - 1)))
-    product = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + p["a"] * p["b"])
-    serial_score = product / (F.sqrt(n - 1) * (size * size - 1) / 12)
-    order = F.when(both > n, runs_score * runs_score + serial_score * serial_score).otherwise(float("inf"))
-    return F.struct(F.floor(F.log2(n)).cast("int").alias("band"), order.alias("order"), step.cast("int").alias("step"))
+
+    def measure(run: Column) -> Column:
+        n, codes = run["n"], run["codes"]
+        squares = F.aggregate(letters, F.lit(0.0), lambda total, c: total + F.pow(n - F.length(F.replace(plain, c, F.lit(""))), F.lit(2)))
+        uneven = size / n * squares - n
+        excess = (n - 1) * (size * coincidence - 1)
+        score = (size - 1 + excess - uneven) / F.sqrt(2 * (size - 1 + 2 * excess))
+        products = F.zip_with(F.slice(codes, 2, F.size(codes)), F.slice(codes, 1, F.size(codes) - 1), lambda b, a: a * b)
+        high = F.size(F.filter(codes, lambda c: c > 0)).cast("double")
+        return F.struct(n.alias("n"), score.alias("score"), products.alias("products"), (2 * high * (n - high)).alias("both"))
+
+    def judge(run: Column) -> Column:
+        n, score, products, both = (run[name] for name in ("n", "score", "products", "both"))
+        # The upper tail of the normal distribution is close to exp(-0.717 x - 0.416 x^2) / 2.
+        powers_of_ten = (math.log(2) + 0.717 * score + 0.416 * score * score) / math.log(10)
+        step = F.when(score > 0, F.least(F.floor(10 * powers_of_ten), F.lit(LAST_STEP))).otherwise(0)
+        runs = 1 + F.size(F.filter(products, lambda p: p < 0))
+        runs_score = (runs - 1 - both / n) / F.sqrt(both * (both - n) / (n * n * (n - 1)))
+        serial_score = F.aggregate(products, F.lit(0.0), lambda total, p: total + p) / (F.sqrt(n - 1) * (size * size - 1) / 12)
+        order = F.when(both > n, runs_score * runs_score + serial_score * serial_score).otherwise(float("inf"))
+        return F.struct(F.floor(F.log2(n)).cast("int").alias("band"), order.alias("order"), step.cast("int").alias("step"))
+
+    return _once(_once(F.struct(F.length(plain).cast("double").alias("n"), codes.alias("codes")), measure), judge)
 
 
 def _segments(text: Column) -> Column:
@@ -126,8 +143,9 @@ def _scan(rows: DataFrame, false_discoveries: float) -> DataFrame:
     other = [F.struct(*(F.col(f"`{c}`") for c in rows.columns if c != "text")).alias("row")]
 
     def match(segment: Column) -> Column:
-        matches = (F.regexp_extract_all(segment["text"], F.lit(pattern), F.lit(0)).alias(kind) for kind, pattern, _, _ in kinds)
-        return F.struct(segment["offset"].alias("offset"), segment["text"].alias("text"), *matches)
+        matches = {kind: F.regexp_extract_all(segment["text"], F.lit(pattern), F.lit(0)) for kind, pattern, _, _ in kinds}
+        matches["assign"] = F.when(segment["text"].rlike(ASSIGNED), matches["assign"]).otherwise(F.array().cast("array<string>"))
+        return F.struct(segment["offset"].alias("offset"), segment["text"].alias("text"), *(found.alias(kind) for kind, found in matches.items()))
 
     def locate(segment: Column) -> Column:
         spans = {kind: _spans(segment["text"], segment[kind], pattern, kind, rank) for rank, (kind, pattern, _, _) in enumerate(kinds)}
@@ -136,7 +154,7 @@ def _scan(rows: DataFrame, false_discoveries: float) -> DataFrame:
 
     def test(segment: Column) -> Column:
         def apart(c: Column) -> Column:
-            return ~c["match"].rlike("^[0-9]+$") & ~F.exists(segment["certain"], lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
+            return ~c["match"].rlike("^(?:[0-9]+|=+)$") & ~F.exists(segment["certain"], lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
 
         tested = F.transform(F.filter(segment["candidates"], apart), lambda c: F.struct(_place(c).alias("span"), _randomness(c["match"]).alias("tests")))
         return F.struct(segment["offset"].alias("offset"), F.transform(segment["certain"], _place).alias("certain"), tested.alias("tested"))
