@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark.operators import quality
 from ledgerspark.operators.selection import Period
 from ledgerspark.operators.typing import typed_feed
 from ledgerspark.plans import jobs, refresh
@@ -143,3 +144,26 @@ def test_new_files_are_picked_without_shuffling_the_feed(spark, tmp_path, monkey
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plans and all("BroadcastHashJoin" in plan and "hashpartitioning" not in plan for plan in plans)
+
+
+def test_refresh_finds_date_ranges_without_reading_the_fact(spark, tmp_path):
+    """The made-up rows count how often they are read whole: once, when they are stored."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        read.add(1)
+        return f"row {i}"
+
+    days = F.when(F.col("id") % 5 > 0, F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 90).cast("int")))
+    df = spark.range(2_000).select(days.alias("txn_date"), text("id").alias("description"))
+    stored = sinks.write_date_clustered(df, "txn_date", "ranges_check.fact", str(tmp_path / "fact"))
+    assert read.value == 2_000
+    assert_same_bag(_rows(stored), _rows(df))
+
+
+def test_rejected_values_are_found_without_making_cells_of_all_rows(spark, data_root):
+    feeds = {"card_raw": read_feed(spark, f"{data_root}/odd", "card_raw")}
+    plan = quality.quarantine_rejected_values(feeds)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan and "Filter" in plan[plan.index("Generate") :]
+    assert "RLIKE" in plan[plan.index("Generate") :].split("Filter", 1)[1]
