double_payments: find neighbouring payments with one shuffle

Symptom: the search for double payments shuffled 4.5 times as much as it read, and a projected large run exceeded its disk limit.
Evidence: over 0.10 GB, payments were shuffled by day (80 MB, read twice) and then once more as first and last payment of each day (100 MB).
Fix: look up neighbours month by month; a payment within max_days of its month's end also goes to the next month, where its successor may lie.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1299 -> 976 s, shuffle 4.77 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.03 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 6245 -> 4559 s, shuffle 28.91 -> 23.80 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 6.16 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 1414 -> 1024 s, shuffle 4.72 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.00 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -80,29 +80,24 @@ def double_payments(history: DataFrame, max_days: int = 5) -> DataFrame:
     """Payments to the same payee over the same amount at most ``max_days`` after another one, with that one.
 
     Only newest versions with an id count, so a corrected or repeated delivery is no
-    second payment. Neighbours are looked up within a day, and across days among one
-    last payment per day, so a payee with very many payments isn't sorted in one task.
+    second payment. Neighbours are looked up month by month, so a payee with very many
+    payments isn't sorted in one task. A payment near the end of its month is looked up
+    in the next month too, where the one after it may lie.
     """
     newest = history.where("valid_to IS NULL AND transaction_id IS NOT NULL AND txn_date IS NOT NULL AND amount < 0").where(~is_card_credit())
     paid = newest.select(payee_name(F.col("description")).alias("payee"), (-F.col("amount")).cast("decimal(20,6)").alias("amount"), "source", "transaction_id", "txn_date")
-    # Shuffled once for both the neighbours within a day and the first and last payment of each day.
-    paid = paid.where("payee <> ''").repartition("payee", "amount", "txn_date")
-    payment = F.struct("txn_date", "source", "transaction_id")
-    day = Window.partitionBy("payee", "amount", "txn_date").orderBy("source", "transaction_id")
-    same_day = paid.select("payee", "amount", payment.alias("payment"), F.lag(payment).over(day).alias("earlier")).where("earlier IS NOT NULL")
-    days = paid.groupBy("payee", "amount", "txn_date").agg(F.min(payment).alias("payment"), F.max(payment).alias("last"))
-    day_before = F.lag("last").over(Window.partitionBy("payee", "amount").orderBy("txn_date"))
-    next_day = days.select("payee", "amount", "payment", day_before.alias("earlier")).where(F.datediff("payment.txn_date", "earlier.txn_date") <= max_days)
-    return same_day.unionByName(next_day).select(
-        "payee",
-        "amount",
-        "payment.source",
-        "payment.transaction_id",
-        "payment.txn_date",
-        F.col("earlier.source").alias("earlier_source"),
-        F.col("earlier.transaction_id").alias("earlier_id"),
-        F.col("earlier.txn_date").alias("earlier_date"),
+    own_month, last_month = F.trunc("txn_date", "month"), F.trunc(F.date_add("txn_date", max_days), "month")
+    months = F.explode(F.sequence(own_month, last_month, F.expr("INTERVAL 1 MONTH")))
+    in_order = Window.partitionBy("payee", "amount", "month").orderBy("txn_date", "source", "transaction_id")
+    neighbours = paid.where("payee <> ''").withColumn("month", months).withColumns(
+        {
+            "earlier_source": F.lag("source").over(in_order),
+            "earlier_id": F.lag("transaction_id").over(in_order),
+            "earlier_date": F.lag("txn_date").over(in_order),
+        }
     )
+    doubles = neighbours.where((F.col("month") == own_month) & (F.datediff("txn_date", "earlier_date") <= max_days))
+    return doubles.select("payee", "amount", "source", "transaction_id", "txn_date", "earlier_source", "earlier_id", "earlier_date")
 
 
 def card_charge_settlement(history: DataFrame) -> DataFrame:

@@ -188,3 +188,20 @@ def test_double_payments_read_the_history_once(spark):
     pairs = history.double_payments(spark.createDataFrame(rows, schema).mapInArrow(counted, schema)).collect()
     assert sorted((r.earlier_id, r.transaction_id) for r in pairs) == [("T0", "T1"), ("T1", "T2"), ("T2", "T3")]
     assert read.value == len(rows)
+
+
+def test_double_payments_across_months_take_one_shuffle(spark):
+    schema = "source string, transaction_id string, valid_to timestamp, txn_date date, description string, type string, amount decimal(20,6)"
+    paid = {"A": "2024-01-30", "B": "2024-01-31", "C": "2024-02-01", "D": "2024-02-01", "E": "2024-02-28", "F": "2024-04-01", "G": "2024-04-02"}
+    rows = [("Main", number, None, dt.date.fromisoformat(day), "Bean Co", None, decimal.Decimal(-5)) for number, day in paid.items()]
+    rows += [("Main", f"{number}{text}", None, dt.date(2024, 2, 1), text, None, decimal.Decimal(-5)) for number in "HI" for text in (None, "", " #3")]
+    payments = spark.createDataFrame(rows, schema)
+
+    def pairs(max_days: int) -> list[str]:
+        return sorted(r.earlier_id + r.transaction_id for r in history.double_payments(payments, max_days).collect())
+
+    assert pairs(0) == ["CD"]
+    assert pairs(5) == ["AB", "BC", "CD", "FG"]
+    assert pairs(40) == ["AB", "BC", "CD", "DE", "EF", "FG"]
+    plan = history.double_payments(payments)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
