transaction_history, double_payments: don't scan all accounts again for rows without an id

Symptom: double_payments read every row of its five accounts twice.
Evidence: 7,603,150 rows read for an input of 3,801,575; the plan scanned each account a second time for transactions without an id, all of which double_payments leaves out.
Fix: the history gives these rows a constant empty id, so the optimizer drops their scan for readers that want only rows with an id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1299 -> 976 s, shuffle 4.77 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.03 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 6245 -> 4559 s, shuffle 28.91 -> 23.80 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 6.16 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 1414 -> 1024 s, shuffle 4.72 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.00 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -61,7 +61,9 @@ def transaction_history(rows: DataFrame) -> DataFrame:
     by_time = Window.partitionBy("source", "transaction_id").orderBy("valid_from")
     changed = deliveries.withColumn("before", F.lag("version").over(by_time)).where(~F.col("version").eqNullSafe(F.col("before")))
     versions = changed.withColumn("valid_to", F.lead("valid_from").over(by_time)).select("*", "version.*")
-    alone = rows.where("transaction_id IS NULL").withColumns({"valid_from": F.col("exported_at"), "valid_to": F.lit(None).cast("timestamp")})
+    # As a constant, the missing id lets a reader that wants only rows with an id skip this scan.
+    no_id = {"transaction_id": F.lit(None).cast("string"), "valid_from": F.col("exported_at"), "valid_to": F.lit(None).cast("timestamp")}
+    alone = rows.where("transaction_id IS NULL").withColumns(no_id)
     return versions.select(HISTORY_COLUMNS).unionByName(alone.select(HISTORY_COLUMNS))
 
 

@@ -205,3 +205,8 @@ def test_double_payments_across_months_take_one_shuffle(spark):
     assert pairs(40) == ["AB", "BC", "CD", "DE", "EF", "FG"]
     plan = history.double_payments(payments)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_double_payments_scan_each_account_once(spark, data_root):
+    plan = accounts.double_payments(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == len(history.ACCOUNT_FEEDS)
