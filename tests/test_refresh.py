@@ -162,6 +162,22 @@ def test_refresh_finds_date_ranges_without_reading_the_fact(spark, tmp_path):
     assert_same_bag(_rows(stored), _rows(df))
 
 
+def test_known_sums_per_day_save_a_scan_for_the_date_ranges(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def day(i):
+        read.add(1)
+        return dt.date(2024, 1, 1 + i % 28) if i % 5 else None
+
+    df = spark.range(500).select(day("id").alias("txn_date"), "id")
+    day_rows = df.groupBy("txn_date").agg(F.count(F.lit(1)).alias("rows"), F.sum("id").alias("other")).localCheckpoint()
+    before = read.value
+    clustered = sinks.clustered_by_date(df, "txn_date", day_rows=day_rows)
+    assert read.value == before
+    assert_same_bag(_rows(clustered), _rows(df))
+
+
 def test_rejected_values_are_found_without_making_cells_of_all_rows(spark, data_root):
     feeds = {"card_raw": read_feed(spark, f"{data_root}/odd", "card_raw")}
     plan = quality.quarantine_rejected_values(feeds)._jdf.queryExecution().optimizedPlan().toString()
